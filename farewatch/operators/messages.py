@@ -41,18 +41,16 @@ def decode_messages(records: DataFrame, keep: list[str] | None = None) -> DataFr
     )
 
 
-def flatten_fares(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One typed row per fare of every message (the flat fare schema).
+def flatten_message_struct(df: DataFrame, message: str, keep: list[str] | None = None) -> DataFrame:
+    """Flatten a parsed common-message struct column to typed fare rows.
 
     ``ts``, ``departureTime`` (time element 1) and ``arrivalTime`` (element 2)
     are parsed from clock text and cut to seconds, else null; ``amount`` is the
     JSON number, else null.  ``date_out`` and unknown fields are ignored.
-    ``keep`` names record columns (such as ``msg_offset``) carried along.
+    ``keep`` names columns (such as ``msg_offset``) carried along.
     """
     keep = keep or []
-    text = message_text(F.col("value"))
-    msg = records.select(*keep, F.from_json(text, MESSAGE_SCHEMA, JSON_OPTIONS).alias("m"))
-    trips = msg.select(*keep, F.col("m.ts").alias("ts_text"), F.inline("m.trips"))
+    trips = df.select(*keep, F.col(message)["ts"].alias("ts_text"), F.inline(F.col(message)["trips"]))
     dates = trips.select(*keep, "ts_text", "origin", "destination", F.inline("dates"))
     flights = dates.select(*keep, "ts_text", "origin", "destination", F.inline("flights"))
     fares = flights.select(
@@ -77,6 +75,18 @@ def flatten_fares(records: DataFrame, keep: list[str] | None = None) -> DataFram
     )
 
 
+def flatten_fares(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One typed row per fare of every message record (the flat fare schema).
+
+    A record that is null, not a JSON object, or lacks non-empty trips,
+    dates, flights or fares arrays yields no rows.
+    """
+    keep = keep or []
+    text = message_text(F.col("value"))
+    parsed = records.select(*keep, F.from_json(text, MESSAGE_SCHEMA, JSON_OPTIONS).alias("m"))
+    return flatten_message_struct(parsed, "m", keep)
+
+
 def parse_fares(records: DataFrame) -> DataFrame:
     """Flatten message records to the seven fare columns."""
     return flatten_fares(records).select(*FARE_COLUMNS)
