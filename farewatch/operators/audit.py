@@ -1,0 +1,72 @@
+"""Watermark audits of the three streams the engine runs.
+
+Each function returns the stream's fares flagged ``late`` and ``emitted``
+(see ``farewatch.operators.watermark``), with the window start in ``_ws``,
+for the case where every arriving record is its own micro-batch:
+
+* ``message_audit``: the message topic in offset order;
+* ``quote_audit``: flat fare rows in stored order (file name, row in file);
+* ``response_audit``: provider answers in ``fetched_at`` order, ties by id.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farewatch.functions.clock import parse_clock
+from farewatch.functions.schemas import JSON_OPTIONS, MESSAGE_SCHEMA
+from farewatch.operators.messages import flatten_message_struct, has_fare, message_text
+from farewatch.operators.providers import AVAILABILITY, Provider
+from farewatch.operators.watermark import (
+    late_flags,
+    latest_micros,
+    offset_chunks,
+    prior_max,
+    stored_order_chunks,
+    time_chunks,
+)
+
+
+def message_audit(records: DataFrame, duration: str = "1 minute", delay_seconds: int = 30) -> DataFrame:
+    """Fares of the message topic with ``msg_offset``, ``late`` and ``emitted``."""
+    parsed = records.select(
+        "msg_offset", F.from_json(message_text(F.col("value")), MESSAGE_SCHEMA, JSON_OPTIONS).alias("m")
+    )
+    # A record moves event time only through the fares it yields.
+    units = parsed.select("msg_offset", "m", F.when(has_fare(F.col("m")), parse_clock(F.col("m.ts"))).alias("rec_ts"))
+    with_prior = prior_max(units, offset_chunks(records, "msg_offset"), ["msg_offset"], "rec_ts", skip=1)
+    latest = latest_micros(units, "rec_ts")
+    fares = flatten_message_struct(with_prior, "m", ["msg_offset", "prior"])
+    return late_flags(fares, "prior", latest, duration, delay_seconds)
+
+
+def quote_audit(quotes: DataFrame, duration: str = "1 minute", delay_seconds: int = 30) -> DataFrame:
+    """Flat fare rows (with ``_file`` and ``_row``) flagged ``late`` and ``emitted``."""
+    # Rows with null ts are still micro-batches; they only do not move event time.
+    with_prior = prior_max(quotes, stored_order_chunks(quotes, "_file", "_row"), ["_row"], "ts", skip=1)
+    latest = latest_micros(quotes, "ts")
+    return late_flags(with_prior, "prior", latest, duration, delay_seconds)
+
+
+def response_audit(
+    responses: DataFrame,
+    provider: Provider = AVAILABILITY,
+    duration: str = "1 minute",
+    delay_seconds: int = 30,
+) -> DataFrame:
+    """Provider fares (with ``response_id``) flagged ``late`` and ``emitted``."""
+    from farewatch.operators.providers import parse_bodies
+
+    # Every answer is a micro-batch, usable or not; only fares move event time.
+    parsed = parse_bodies(responses, provider, keep=["response_id", "fetched_at"])
+    message = F.when(F.col("is_object"), provider.to_message(F.col("body_obj"))).cast(MESSAGE_SCHEMA)
+    with_message = parsed.select("response_id", "fetched_at", message.alias("message"))
+    units = with_message.select(
+        "*", F.when(has_fare(F.col("message")), parse_clock(F.col("message.ts"))).alias("rec_ts")
+    )
+    chunks = time_chunks(responses, "fetched_at")
+    with_prior = prior_max(units, chunks, ["fetched_at", "response_id"], "rec_ts", skip=1)
+    latest = latest_micros(units, "rec_ts")
+    fares = flatten_message_struct(with_prior, "message", ["response_id", "prior"])
+    return late_flags(fares, "prior", latest, duration, delay_seconds)

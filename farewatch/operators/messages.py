@@ -87,6 +87,18 @@ def flatten_fares(records: DataFrame, keep: list[str] | None = None) -> DataFram
     return flatten_message_struct(parsed, "m", keep)
 
 
+def has_fare(message: Column) -> Column:
+    """True when some trips[].dates[].flights[].fares[] element exists."""
+
+    def any_of(array: Column, predicate) -> Column:
+        return F.coalesce(F.exists(array, predicate), F.lit(False))
+
+    return any_of(
+        message["trips"],
+        lambda t: any_of(t["dates"], lambda d: any_of(d["flights"], lambda f: F.array_size(f["fares"]) > 0)),
+    )
+
+
 def parse_fares(records: DataFrame) -> DataFrame:
     """Flatten message records to the seven fare columns."""
     return flatten_fares(records).select(*FARE_COLUMNS)

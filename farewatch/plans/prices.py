@@ -189,3 +189,98 @@ def backfill_prices(spark: SparkSession, folder: str) -> DataFrame:
     messages = read_table(spark, folder, "fare_messages", TOPIC_SCHEMA)
     table.upsert(windowed(parse_fares(messages), "1 minute"))
     return table.read()
+
+
+# Reference results in DuckDB SQL over the same tables (views named as the
+# tables).  ``stored`` and ``incoming`` are each reduced to one row per KEY.
+_REDUCED_SQL = """
+WITH s0 AS (
+  SELECT timezone('UTC', ts) AS ts, origin, destination, flightNumber,
+         timezone('UTC', departureTime) AS departureTime, amount
+  FROM stored_prices WHERE amount IS NOT NULL
+), stored AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY ts, origin, destination, departureTime
+                                 ORDER BY amount, flightNumber NULLS FIRST) AS rn FROM s0) WHERE rn = 1
+), i0 AS (
+  SELECT time_bucket(INTERVAL '1 minute', timezone('UTC', ts), TIMESTAMP '1970-01-01') AS ts,
+         origin, destination, flightNumber, timezone('UTC', departureTime) AS departureTime, amount
+  FROM fare_quotes WHERE ts IS NOT NULL AND amount IS NOT NULL
+), incoming AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY ts, origin, destination, departureTime
+                                 ORDER BY amount, flightNumber NULLS FIRST) AS rn FROM i0) WHERE rn = 1
+), actions AS (
+  SELECT i.ts, i.origin, i.destination, i.departureTime, i.flightNumber, i.amount, s.amount AS stored_amount,
+         CASE WHEN s.amount IS NULL THEN 'insert' WHEN s.amount > i.amount THEN 'lower' ELSE 'keep' END AS action
+  FROM incoming i LEFT JOIN stored s
+    ON i.ts = s.ts AND i.origin IS NOT DISTINCT FROM s.origin AND i.destination IS NOT DISTINCT FROM s.destination
+   AND i.departureTime IS NOT DISTINCT FROM s.departureTime
+), merged AS (
+  SELECT coalesce(s.ts, i.ts) AS ts, coalesce(s.origin, i.origin) AS origin,
+         coalesce(s.destination, i.destination) AS destination,
+         CASE WHEN s.ts IS NULL OR i.amount < s.amount THEN i.flightNumber ELSE s.flightNumber END AS flightNumber,
+         CASE WHEN s.ts IS NULL THEN i.departureTime ELSE s.departureTime END AS departureTime,
+         CASE WHEN s.ts IS NULL OR i.amount < s.amount THEN i.amount ELSE s.amount END AS amount
+  FROM stored s FULL OUTER JOIN incoming i
+    ON i.ts = s.ts AND i.origin IS NOT DISTINCT FROM s.origin AND i.destination IS NOT DISTINCT FROM s.destination
+   AND i.departureTime IS NOT DISTINCT FROM s.departureTime
+)
+"""
+
+CURRENT_PRICES_SQL = _REDUCED_SQL + "SELECT ts, origin, destination, flightNumber, departureTime, amount FROM stored"
+COMPACT_PRICE_TABLE_SQL = CURRENT_PRICES_SQL
+MERGE_ACTIONS_SQL = _REDUCED_SQL + "SELECT ts, origin, destination, departureTime, action, amount, stored_amount FROM actions"
+NEW_PRICES_SQL = _REDUCED_SQL + (
+    "SELECT ts, origin, destination, flightNumber, departureTime, amount FROM actions WHERE action = 'insert'"
+)
+LOWER_PRICES_SQL = _REDUCED_SQL + (
+    "SELECT ts, origin, destination, flightNumber, departureTime, amount, stored_amount FROM actions WHERE action = 'lower'"
+)
+PRICE_CHANGES_SQL = _REDUCED_SQL + (
+    "SELECT ts, origin, destination, flightNumber, departureTime, amount, action AS change FROM actions WHERE action <> 'keep'"
+)
+UPSERT_PRICES_SQL = _REDUCED_SQL + "SELECT ts, origin, destination, flightNumber, departureTime, amount FROM merged"
+NULL_KEY_MERGE_SQL = _REDUCED_SQL + (
+    "SELECT ts, origin, destination, flightNumber, departureTime, amount FROM merged WHERE departureTime IS NULL"
+)
+DAILY_MERGE_REPORT_SQL = _REDUCED_SQL + """
+SELECT CAST(ts AS DATE) AS day, count(*) FILTER (WHERE action = 'insert') AS inserted,
+       count(*) FILTER (WHERE action = 'lower') AS lowered, count(*) FILTER (WHERE action = 'keep') AS kept
+FROM actions GROUP BY 1
+"""
+PRICE_HISTORY_CHANGES_SQL = _REDUCED_SQL + """
+SELECT ts, origin, destination, departureTime, amount,
+       lag(ts) OVER w AS prev_ts, lag(amount) OVER w AS prev_amount, amount - lag(amount) OVER w AS change
+FROM stored
+WINDOW w AS (PARTITION BY origin, destination, departureTime ORDER BY ts)
+"""
+NEW_LOW_ALERTS_SQL = _REDUCED_SQL + """
+SELECT * FROM (
+  SELECT ts, origin, destination, departureTime, flightNumber, amount,
+         min(amount) OVER (PARTITION BY origin, destination, departureTime ORDER BY ts
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_low
+  FROM stored) WHERE amount < previous_low
+"""
+LATEST_PRICES_SQL = _REDUCED_SQL + """
+SELECT origin, destination, departureTime, ts, flightNumber, amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY origin, destination, departureTime ORDER BY ts DESC) AS rn FROM stored)
+WHERE rn = 1
+"""
+CHEAPEST_DEPARTURE_PER_DAY_SQL = _REDUCED_SQL + """
+, latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY origin, destination, departureTime ORDER BY ts DESC) AS rn FROM stored)
+  WHERE rn = 1 AND departureTime IS NOT NULL
+)
+SELECT origin, destination, travel_day, amount, departureTime, flightNumber FROM (
+  SELECT *, CAST(departureTime AS DATE) AS travel_day,
+         row_number() OVER (PARTITION BY origin, destination, CAST(departureTime AS DATE)
+                            ORDER BY amount, departureTime, flightNumber NULLS FIRST) AS rn2
+  FROM latest) WHERE rn2 = 1
+"""
+DUPLICATE_KEYS_SQL = """
+SELECT timezone('UTC', ts) AS ts, origin, destination, timezone('UTC', departureTime) AS departureTime,
+       count(*) AS rows, count(DISTINCT {'f': flightNumber, 'a': amount}) AS distinct_rows
+FROM stored_prices GROUP BY ALL HAVING count(*) > 1
+"""
