@@ -1,0 +1,48 @@
+"""Relational jobs against their reference SQL in DuckDB, on two data sets:
+the small scale tables and the odd copy (nulls, repeated rows and keys)."""
+
+from __future__ import annotations
+
+import pytest
+
+from farewatch.plans import prices, quotes
+from tests.conftest import assert_same, duck, spark_rows
+
+CASES = [
+    (quotes, "window_min_fares"),
+    (quotes, "window_min_fares_10m"),
+    (quotes, "window_min_fares_4h"),
+    (quotes, "cheapest_per_departure"),
+    (quotes, "route_min_per_window"),
+    (quotes, "lowest_fare_per_departure"),
+    (quotes, "fares_by_lead_days"),
+    (quotes, "window_fare_counts"),
+    (quotes, "route_daily_min"),
+    (quotes, "distinct_fares"),
+    (quotes, "top_routes_by_fares"),
+    (quotes, "cheapest_destinations_per_origin"),
+    (quotes, "tracking_after_departure"),
+    (prices, "current_prices"),
+    (prices, "compact_price_table"),
+    (prices, "merge_actions"),
+    (prices, "new_prices"),
+    (prices, "lower_prices"),
+    (prices, "price_changes"),
+    (prices, "upsert_prices"),
+    (prices, "null_key_merge"),
+    (prices, "daily_merge_report"),
+    (prices, "price_history_changes"),
+    (prices, "new_low_alerts"),
+    (prices, "latest_prices"),
+    (prices, "cheapest_departure_per_day"),
+    (prices, "duplicate_keys"),
+]
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
+def test_matches_reference_sql(spark, data_dir, which, module, name):
+    folder = f"{data_dir}/{which}"
+    got = spark_rows(getattr(module, name)(spark, folder))
+    want = duck(folder).execute(getattr(module, name.upper() + "_SQL")).df()
+    assert_same(got, want)
