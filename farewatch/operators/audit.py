@@ -20,7 +20,6 @@ from farewatch.operators.messages import flatten_message_struct, has_fare, messa
 from farewatch.operators.providers import AVAILABILITY, Provider
 from farewatch.operators.watermark import (
     late_flags,
-    latest_micros,
     offset_chunks,
     prior_max,
     stored_order_chunks,
@@ -35,18 +34,18 @@ def message_audit(records: DataFrame, duration: str = "1 minute", delay_seconds:
     )
     # A record moves event time only through the fares it yields.
     units = parsed.select("msg_offset", "m", F.when(has_fare(F.col("m")), parse_clock(F.col("m.ts"))).alias("rec_ts"))
-    with_prior = prior_max(units, offset_chunks(records, "msg_offset"), ["msg_offset"], "rec_ts", skip=1)
-    latest = latest_micros(units, "rec_ts")
-    fares = flatten_message_struct(with_prior, "m", ["msg_offset", "prior"])
-    return late_flags(fares, "prior", latest, duration, delay_seconds)
+    chunks, bound = offset_chunks(records, "msg_offset")
+    with_prior = prior_max(units, chunks, ["msg_offset"], "rec_ts", skip=1, total="latest", max_chunks=bound)
+    fares = flatten_message_struct(with_prior, "m", ["msg_offset", "prior", "latest"])
+    return late_flags(fares, "prior", "latest", duration, delay_seconds)
 
 
 def quote_audit(quotes: DataFrame, duration: str = "1 minute", delay_seconds: int = 30) -> DataFrame:
     """Flat fare rows (with ``_file`` and ``_row``) flagged ``late`` and ``emitted``."""
     # Rows with null ts are still micro-batches; they only do not move event time.
-    with_prior = prior_max(quotes, stored_order_chunks(quotes, "_file", "_row"), ["_row"], "ts", skip=1)
-    latest = latest_micros(quotes, "ts")
-    return late_flags(with_prior, "prior", latest, duration, delay_seconds)
+    chunks, bound = stored_order_chunks(quotes, "_file", "_row")
+    with_prior = prior_max(quotes, chunks, ["_row"], "ts", skip=1, total="latest", max_chunks=bound)
+    return late_flags(with_prior, "prior", "latest", duration, delay_seconds)
 
 
 def response_audit(
@@ -65,8 +64,9 @@ def response_audit(
     units = with_message.select(
         "*", F.when(has_fare(F.col("message")), parse_clock(F.col("message.ts"))).alias("rec_ts")
     )
-    chunks = time_chunks(responses, "fetched_at")
-    with_prior = prior_max(units, chunks, ["fetched_at", "response_id"], "rec_ts", skip=1)
-    latest = latest_micros(units, "rec_ts")
-    fares = flatten_message_struct(with_prior, "message", ["response_id", "prior"])
-    return late_flags(fares, "prior", latest, duration, delay_seconds)
+    chunks, bound = time_chunks(responses, "fetched_at")
+    with_prior = prior_max(
+        units, chunks, ["fetched_at", "response_id"], "rec_ts", skip=1, total="latest", max_chunks=bound
+    )
+    fares = flatten_message_struct(with_prior, "message", ["response_id", "prior", "latest"])
+    return late_flags(fares, "prior", "latest", duration, delay_seconds)

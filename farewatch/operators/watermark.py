@@ -24,10 +24,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Chunks are sized so their number stays under this bound; the summary table
-# (one row per chunk) is then small enough to broadcast.
+# Chunks are sized so their number stays under MAX_CHUNKS; the summary table
+# (one row per chunk) is broadcast only when its row count is known to be at
+# most BROADCAST_CHUNKS, and joined by key otherwise.
 MAX_CHUNKS = 65536
 MIN_CHUNK_ROWS = 65536
+BROADCAST_CHUNKS = 200_000
 
 
 def chunk_width(span: int) -> int:
@@ -42,13 +44,18 @@ def prior_max(
     value: str,
     skip: int = 0,
     out: str = "prior",
+    total: str | None = None,
+    max_chunks: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = max(``value``) over units at positions < k - ``skip``.
 
     Units are ordered by ``chunk`` (chunk key, compared left to right), then
     by ``order`` inside a chunk.  ``chunk`` must cut the order into
     contiguous ranges.  ``skip`` is 0 (all earlier units) or 1 (all units
-    before the previous one).  Nulls in ``value`` are ignored.
+    before the previous one).  Nulls in ``value`` are ignored.  ``total``
+    names an optional column holding the maximum over all units.
+    ``max_chunks`` is a known upper bound of the number of chunks; the
+    summary is broadcast only under that bound.
     """
     if skip not in (0, 1):
         raise ValueError("skip must be 0 or 1")
@@ -74,53 +81,54 @@ def prior_max(
             F.max("_m").over(chunks.rowsBetween(Window.unboundedPreceding, -2)),
             F.lag("_mx", 1).over(chunks),
         ).alias("_q"),
+        F.max("_m").over(chunks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_t"),
     )
-    joined = keyed.join(F.broadcast(summary), names)
+    small = max_chunks is not None and max_chunks <= BROADCAST_CHUNKS
+    joined = keyed.join(F.broadcast(summary) if small else summary, names)
     if skip == 0:
         prior = F.greatest(F.col("_p"), F.col("_in"))
     else:
         prior = F.when(F.col("_pos") == 0, F.col("_q")).otherwise(F.greatest(F.col("_p"), F.col("_in")))
-    return joined.select(*units.columns, prior.alias(out))
+    extra = [F.col("_t").alias(total)] if total else []
+    return joined.select(*units.columns, prior.alias(out), *extra)
 
 
-def offset_chunks(units: DataFrame, offset: str) -> list[Column]:
-    """Chunk key for units ordered by one integer column (such as a topic offset)."""
+def offset_chunks(units: DataFrame, offset: str) -> tuple[list[Column], int]:
+    """Chunk key for units ordered by one integer column (such as a topic
+    offset), and a bound on the number of chunks."""
     bounds = units.agg(F.min(offset).alias("lo"), F.max(offset).alias("hi")).first()
     lo = bounds["lo"] if bounds["lo"] is not None else 0
     hi = bounds["hi"] if bounds["hi"] is not None else 0
     width = chunk_width(hi - lo + 1)
-    return [F.floor((F.col(offset) - F.lit(lo)) / F.lit(width))]
+    return [F.floor((F.col(offset) - F.lit(lo)) / F.lit(width))], (hi - lo) // width + 1
 
 
-def stored_order_chunks(units: DataFrame, file_col: str, row_col: str) -> list[Column]:
-    """Chunk key for units in stored order (file name, then row in file)."""
+def stored_order_chunks(units: DataFrame, file_col: str, row_col: str) -> tuple[list[Column], int]:
+    """Chunk key for units in stored order (file name, then row in file), and
+    a bound on the number of chunks (files plus rows / width)."""
     rows = units.count()
     width = chunk_width(rows)
-    return [F.col(file_col), F.floor(F.col(row_col) / F.lit(width))]
+    files = len(units.inputFiles())
+    return [F.col(file_col), F.floor(F.col(row_col) / F.lit(width))], files + rows // width + 1
 
 
-def time_chunks(units: DataFrame, ts: str) -> list[Column]:
-    """Chunk key for units ordered by a timestamp (ties broken by ``order``)."""
+def time_chunks(units: DataFrame, ts: str) -> tuple[list[Column], int]:
+    """Chunk key for units ordered by a timestamp (ties broken by ``order``),
+    and a bound on the number of chunks."""
     micros = F.unix_micros(F.col(ts))
-    bounds = units.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
+    bounds = units.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     lo = bounds["lo"] if bounds["lo"] is not None else 0
     hi = bounds["hi"] if bounds["hi"] is not None else 0
-    rows = units.count()
     # Time is not uniform; size by rows too so a chunk holds few rows on average.
-    chunks = min(MAX_CHUNKS, max(1, rows // MIN_CHUNK_ROWS))
+    chunks = min(MAX_CHUNKS, max(1, bounds["n"] // MIN_CHUNK_ROWS))
     width = max(1, -(-(hi - lo + 1) // chunks))
-    return [F.floor((micros - F.lit(lo)) / F.lit(width))]
-
-
-def latest_micros(units: DataFrame, ts: str) -> int | None:
-    """Latest event time of the input, as microseconds since the epoch."""
-    return units.agg(F.max(F.unix_micros(F.col(ts))).alias("m")).first()["m"]
+    return [F.floor((micros - F.lit(lo)) / F.lit(width))], (hi - lo) // width + 1
 
 
 def late_flags(
     fares: DataFrame,
     prior_col: str,
-    latest: int | None,
+    latest_col: str,
     duration: str = "1 minute",
     delay_seconds: int = 30,
 ) -> DataFrame:
@@ -128,15 +136,11 @@ def late_flags(
     and ``emitted`` (its window closes by the end of the input).
 
     ``prior_col`` holds the latest event time before the previous record;
-    ``latest`` is the latest event time of the whole input in microseconds
-    (None when there is none).
+    ``latest_col`` the latest event time of the whole input.
     """
     delay = F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
     w = F.window("ts", duration)
     with_w = fares.where(F.col("ts").isNotNull()).select("*", w.start.alias("_ws"), w.end.alias("_we"))
     late = F.coalesce(F.col("_we") <= F.col(prior_col) - delay, F.lit(False))
-    if latest is None:
-        emitted = F.lit(False)
-    else:
-        emitted = F.col("_we") <= F.timestamp_micros(F.lit(int(latest))) - delay
+    emitted = F.coalesce(F.col("_we") <= F.col(latest_col) - delay, F.lit(False))
     return with_w.select("*", late.alias("late"), emitted.alias("emitted"))

@@ -14,7 +14,7 @@ from farewatch.operators.profile import field_inventory
 from farewatch.operators.searches import normalized_code, plan_requests
 from farewatch.session import prepare_session, work_path
 from farewatch.sources.messages import as_records, read_messages, write_messages
-from farewatch.sources.tables import read_table
+from farewatch.sources.tables import broadcast_if_small, read_table
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,8 +242,8 @@ def unknown_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("response").alias("source"), "code"
     )
     counts = plan_codes.unionByName(response_codes).groupBy("source", "code").agg(F.count(F.lit(1)).alias("occurrences"))
-    # The airport list is a fixed reference table (one row per airport).
-    iata = F.broadcast(read_table(spark, folder, "airports").select("iata").distinct())
+    # The airport list is a small reference table; broadcast it under a checked bound.
+    iata = broadcast_if_small(read_table(spark, folder, "airports").select("iata").distinct(), 100_000)
     exact = counts.join(iata.withColumnRenamed("iata", "code"), "code", "left_anti")
     known = iata.select(F.col("iata").alias("norm"), F.lit(True).alias("normalized_known"))
     result = exact.join(known, normalized_code(F.col("code")) == F.col("norm"), "left")

@@ -29,3 +29,16 @@ def read_in_stored_order(spark: SparkSession, folder: str, name: str) -> DataFra
         df["_metadata.file_name"].alias("_file"),
         df["_metadata.row_index"].alias("_row"),
     )
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    Meant for reference tables (such as the airport list): the count is
+    cheap there, and a table that has grown past the bound is joined by key
+    instead of being copied to every task.
+    """
+    from pyspark.sql import functions as F
+
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
