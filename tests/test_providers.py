@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import json
 
 import pyarrow.parquet as pq
@@ -192,3 +193,50 @@ def test_field_inventory(spark, data_dir, which):
     used = {r["path"] for r in jobs.provider_field_inventory(spark, folder).collect() if r["used"]}
     assert "trips[].dates[].flights[].regularFare.fares[].amount" in used
     assert "trips[].dates[].flights[].timeUTC[]" in used
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1", "odd"])
+def test_route_coverage(spark, data_dir, which):
+    folder = f"{data_dir}/{which}"
+    norm = lambda c: None if c is None else c.strip().upper()
+    pairs = {(p["plan_id"], norm(o), norm(d)) for p in pq.read_table(f"{folder}/search_plans.parquet").to_pylist()
+             for o in p["origins"] for d in p["destinations"]}
+    want = {k: [0, 0] for k in pairs}
+    for r in _responses(folder):
+        key = (r["plan_id"], norm(r["origin"]), norm(r["destination"]))
+        if key not in want:
+            continue
+        want[key][0] += 1
+        doc = brute.decode(r["body"])
+        for t in (doc or {}).get("trips") or []:
+            if t is None or norm(t.get("origin")) != key[1]:
+                continue
+            for d in t.get("dates") or []:
+                for f in (d or {}).get("flights") or []:
+                    if isinstance(f.get("regularFare"), dict):
+                        want[key][1] += len(f["regularFare"].get("fares") or [])
+    got = {(r["plan_id"], r["origin"], r["destination"]): [r["responses"], r["fares"]]
+           for r in jobs.route_coverage(spark, folder).collect()}
+    assert got == want
+
+
+def test_responses_stream_prices(spark, sf001):
+    from farewatch.plans.streams import stream_responses_to_prices
+
+    rows = sorted(_responses(sf001), key=lambda r: (r["fetched_at"], r["response_id"]))
+    units = []
+    for r in rows:
+        units.append([dict(zip(["ts", "origin", "destination", "flightNumber", "departureTime", "arrivalTime", "amount"], f))
+                      for f in brute.flatten(brute.normalize_body(r["body"]))])
+    accepted, _, limit = brute.watermark_run(units)
+    best = {}
+    for _, f in accepted:
+        start = brute.window_start(f["ts"])
+        if f["amount"] is None or limit is None or start + dt.timedelta(minutes=1) > limit:
+            continue
+        key = (start, f["origin"], f["destination"], f["departureTime"])
+        if key not in best or (f["amount"], f["flightNumber"]) < (best[key][1], best[key][0]):
+            best[key] = (f["flightNumber"], f["amount"])
+    got = {(r["ts"], r["origin"], r["destination"], r["departureTime"]): (r["flightNumber"], r["amount"])
+           for r in stream_responses_to_prices(spark, sf001).collect()}
+    assert got == best
