@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.functions.clock import parse_clock
+from farewatch.functions.jsontext import parse_objects
 from farewatch.functions.schemas import FARE_COLUMNS, JSON_OPTIONS, MESSAGE_SCHEMA
 
 
@@ -33,12 +34,7 @@ def decode_messages(records: DataFrame, keep: list[str] | None = None) -> DataFr
     Malformed text gives a struct of nulls, never an error.
     """
     keep = keep or []
-    text = message_text(F.col("value"))
-    return records.select(
-        *keep,
-        F.from_json(text, MESSAGE_SCHEMA, JSON_OPTIONS).alias("msg"),
-        is_json_object(text).alias("is_object"),
-    )
+    return parse_objects(records, message_text(F.col("value")), MESSAGE_SCHEMA, keep, "msg", "is_object")
 
 
 def flatten_message_struct(df: DataFrame, message: str, keep: list[str] | None = None) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farewatch.functions.schemas import FARE_COLUMNS, JSON_OPTIONS, RESPONSE_TABLE_SCHEMA
+from farewatch.functions.jsontext import parse_objects
+from farewatch.functions.schemas import FARE_COLUMNS, RESPONSE_TABLE_SCHEMA
 from farewatch.operators import providers as prov
 from farewatch.operators.fares import cheapest_per_departure
-from farewatch.operators.messages import is_json_object, parse_fares
+from farewatch.operators.messages import parse_fares
 from farewatch.operators.profile import field_inventory
 from farewatch.operators.searches import normalized_code, plan_requests
 from farewatch.session import prepare_session, work_path
@@ -53,10 +54,9 @@ def collect_messages(spark: SparkSession, folder: str) -> DataFrame:
     """
     responses = _responses(spark, folder)
     base = work_path(spark, "collect_messages")
-    responses.where(~is_json_object(F.col("body")) | F.col("body").isNull()).write.parquet(f"{base}/quarantine")
-    encoded = prov.encode_messages(prov.normalize_responses(responses))
-    write_messages(as_records(encoded, ["response_id"]), f"{base}/messages")
-    back = read_messages(spark, f"{base}/messages")
+    # One pass writes both outputs: kind=message/ (topic records) and kind=quarantine/.
+    prov.route_answers(responses).write.partitionBy("kind").parquet(base)
+    back = read_messages(spark, base).where(F.col("kind") == "message")
     return back.select("response_id", F.col("value").cast("string").alias("value"))
 
 
@@ -117,8 +117,7 @@ _FLIGHT_MAPS = T.StructType(
 
 def unpriced_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Provider flights dropped by normalization: no regularFare, or a null one."""
-    responses = _responses(spark, folder).where(is_json_object(F.col("body")))
-    parsed = responses.select("response_id", F.from_json("body", _FLIGHT_MAPS, JSON_OPTIONS).alias("b"))
+    parsed = parse_objects(_responses(spark, folder), F.col("body"), _FLIGHT_MAPS, ["response_id"], "b", "obj").where("obj")
     trips = parsed.select("response_id", F.posexplode("b.trips").alias("tp", "t"))
     dates = trips.select("response_id", "tp", F.posexplode("t.dates").alias("dp", "d"))
     flights = dates.select("response_id", "tp", "dp", F.posexplode("d.flights").alias("fp", "f"))
