@@ -161,16 +161,17 @@ def daily_merge_report(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the quotes one observation day at a time and count what each merge did.
 
     The KEY holds the window start, so a day's merge touches only that day's
-    KEYs: all days are merged in one pass, the changes are appended as one
-    segment partitioned by date (each date partition is that day's result),
-    and the counts per day are read from the merge actions.
+    KEYs and days are independent: all days are merged in one aggregation,
+    the changes are written once partitioned by date, and one table version
+    is committed per day in ascending order, so the table after each day can
+    be read back.  The counts per day come from the merge actions.
     """
     table = _table(spark, folder, "daily_merge_report")
     acts = table.actions(_incoming(spark, folder))
     out = work_path(spark, "daily_merge_actions")
     acts.write.parquet(out)
     written = spark.read.parquet(out)
-    table.append(written.where(F.col("action") != "keep").select(*MINIMUM_COLUMNS))
+    table.append_by_day(written.where(F.col("action") != "keep").select(*MINIMUM_COLUMNS))
     return written.groupBy(F.to_date("ts").alias("day")).agg(
         F.count_if(F.col("action") == "insert").alias("inserted"),
         F.count_if(F.col("action") == "lower").alias("lowered"),

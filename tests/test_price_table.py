@@ -107,3 +107,23 @@ def test_window_edges(spark):
     ]
     got = {(r["ts"], r["flightNumber"]): r["amount"] for r in window_min_fares(spark.createDataFrame(rows, FARE_ROW_SCHEMA)).collect()}
     assert got == {(W0, "VY 1"): 20.0, (W1, "VY 1"): 25.0, (W1, "VY 2"): None}
+
+
+def test_daily_versions_replay_days(spark, sf001, scratch):
+    from farewatch.operators.fares import windowed
+    from farewatch.operators.prices import merge_actions
+
+    stored = f"{sf001}/stored_prices.parquet"
+    incoming = windowed(spark.read.parquet(f"{sf001}/fare_quotes.parquet"))
+    table = PriceTable.create(spark, f"{scratch}/daily", [stored])
+    acts = merge_actions(table.raw(), incoming)
+    committed = table.append_by_day(acts.where(F.col("action") != "keep").select("ts", "origin", "destination", "flightNumber", "departureTime", "amount"))
+    days = [d for d, _ in committed]
+    assert days == sorted(days) and len(days) > 3
+    # The table after day k equals merging days 1..k one after another.
+    seq = PriceTable.create(spark, f"{scratch}/sequential", [stored])
+    for day, version in committed[:3]:
+        seq.upsert(incoming.where(F.to_date("ts") == F.lit(day).cast("date")))
+        assert {tuple(r) for r in table.read(version=version).collect()} == {tuple(r) for r in seq.read().collect()}
+    # The last version equals the one-shot merge.
+    assert {tuple(r) for r in table.read().collect()} == {tuple(r) for r in merge_lowest(spark.read.parquet(stored), incoming).collect()}
