@@ -167,6 +167,28 @@ def _count(array: Column) -> Column:
     return F.coalesce(F.array_size(array), F.lit(0))
 
 
+def _total(array: Column, per_element) -> Column:
+    """Sum ``per_element`` over an array; 0 for a null array."""
+    return F.when(array.isNull(), F.lit(0)).otherwise(F.aggregate(array, F.lit(0), lambda acc, x: acc + per_element(x)))
+
+
+def count_dates(message: Column) -> Column:
+    return _total(message["trips"], lambda t: _count(t["dates"]))
+
+
+def count_flights(message: Column) -> Column:
+    return _total(message["trips"], lambda t: _total(t["dates"], lambda d: _count(d["flights"])))
+
+
+def count_fares(message: Column) -> Column:
+    """Number of trips[].dates[].flights[].fares[] elements: the rows the
+    message flattens to."""
+    return _total(
+        message["trips"],
+        lambda t: _total(t["dates"], lambda d: _total(d["flights"], lambda f: _count(f["fares"]))),
+    )
+
+
 def element_counts(records: DataFrame) -> DataFrame:
     """Per JSON-object record: trips, dates, flights and fares, zeros included.
 
@@ -174,26 +196,11 @@ def element_counts(records: DataFrame) -> DataFrame:
     is needed; ``fares`` equals the rows flattening gives the record.
     """
     decoded = decode_messages(records, ["msg_offset"]).where("is_object")
-
-    def total(array: Column, per_element) -> Column:
-        return F.when(array.isNull(), F.lit(0)).otherwise(
-            F.aggregate(array, F.lit(0), lambda acc, x: acc + per_element(x))
-        )
-
-    def fares_of_flight(f: Column) -> Column:
-        return _count(f["fares"])
-
-    def flights_of_date(d: Column) -> Column:
-        return _count(d["flights"])
-
-    def fares_of_date(d: Column) -> Column:
-        return total(d["flights"], fares_of_flight)
-
-    trips = F.col("msg.trips")
+    m = F.col("msg")
     return decoded.select(
         "msg_offset",
-        _count(trips).cast("int").alias("trips"),
-        total(trips, lambda t: _count(t["dates"])).cast("int").alias("dates"),
-        total(trips, lambda t: total(t["dates"], flights_of_date)).cast("int").alias("flights"),
-        total(trips, lambda t: total(t["dates"], fares_of_date)).cast("int").alias("fares"),
+        _count(m["trips"]).cast("int").alias("trips"),
+        count_dates(m).cast("int").alias("dates"),
+        count_flights(m).cast("int").alias("flights"),
+        count_fares(m).cast("int").alias("fares"),
     )

@@ -118,6 +118,24 @@ def cheapest_departure_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return best.select("origin", "destination", "travel_day", "b.amount", "b.departureTime", "b.flightNumber")
 
 
+def route_price_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route and day of the kept windows: how much the kept price moves.
+
+    Over the reduced table (one row per KEY), per origin, destination and
+    UTC date of the window start: kept windows, least, greatest and mean
+    amount, and the sample standard deviation (null for a single window).
+    Flags unstable routes on the price board.
+    """
+    reduced = ops.reduce_prices(_stored(spark, folder))
+    return reduced.groupBy("origin", "destination", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.min("amount").alias("low"),
+        F.max("amount").alias("high"),
+        F.avg("amount").alias("mean"),
+        F.stddev_samp("amount").alias("stddev"),
+    )
+
+
 def merge_actions(spark: SparkSession, folder: str) -> DataFrame:
     """Per incoming KEY: insert, lower, or keep the stored price."""
     acts = ops.merge_actions(_stored(spark, folder), _incoming(spark, folder))
@@ -280,6 +298,11 @@ SELECT origin, destination, travel_day, amount, departureTime, flightNumber FROM
                             ORDER BY amount, departureTime, flightNumber NULLS FIRST) AS rn2
   FROM latest) WHERE rn2 = 1
 """
+ROUTE_PRICE_VOLATILITY_SQL = _REDUCED_SQL + """
+SELECT origin, destination, CAST(ts AS DATE) AS day, count(*) AS windows, min(amount) AS low,
+       max(amount) AS high, avg(amount) AS mean, stddev_samp(amount) AS stddev
+FROM stored GROUP BY ALL
+"""
 DUPLICATE_KEYS_SQL = """
 SELECT timezone('UTC', ts) AS ts, origin, destination, timezone('UTC', departureTime) AS departureTime,
        count(*) AS rows, count(DISTINCT {'f': flightNumber, 'a': amount}) AS distinct_rows

@@ -36,6 +36,7 @@ CASES = [
     (prices, "latest_prices"),
     (prices, "cheapest_departure_per_day"),
     (prices, "duplicate_keys"),
+    (prices, "route_price_volatility"),
 ]
 
 
