@@ -12,7 +12,7 @@ from farewatch.operators.fares import windowed
 from farewatch.operators.messages import parse_fares
 from farewatch.session import prepare_session, work_path
 from farewatch.sources.price_table import PriceTable, read_prices
-from farewatch.sources.tables import read_table, table_path
+from farewatch.sources.tables import read_table, spread, table_path
 
 SERIES = ["origin", "destination", "departureTime"]
 
@@ -205,7 +205,7 @@ def backfill_prices(spark: SparkSession, folder: str) -> DataFrame:
     or strictly lower prices, so a second run appends nothing.
     """
     table = _table(spark, folder, "backfill_prices")
-    messages = read_table(spark, folder, "fare_messages", TOPIC_SCHEMA)
+    messages = spread(read_table(spark, folder, "fare_messages", TOPIC_SCHEMA))
     table.upsert(windowed(parse_fares(messages), "1 minute"))
     return table.read()
 

@@ -15,12 +15,12 @@ from farewatch.operators.profile import field_inventory
 from farewatch.operators.searches import normalized_code, plan_requests
 from farewatch.session import prepare_session, work_path
 from farewatch.sources.messages import as_records, read_messages, write_messages
-from farewatch.sources.tables import broadcast_if_small, read_table
+from farewatch.sources.tables import spread, broadcast_if_small, read_table
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
     prepare_session(spark)
-    return read_table(spark, folder, "provider_responses", RESPONSE_TABLE_SCHEMA)
+    return spread(read_table(spark, folder, "provider_responses", RESPONSE_TABLE_SCHEMA))
 
 
 def _plans(spark: SparkSession, folder: str) -> DataFrame:

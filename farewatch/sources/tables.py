@@ -42,3 +42,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy work (JSON parsing) at least one partition per core.
+
+    A table stored as few large row groups scans as few tasks; when that is
+    fewer than the session's default parallelism, rows are spread round-robin
+    first.  Inputs that already scan as many tasks are left unchanged, so at
+    scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
