@@ -44,15 +44,25 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= max_rows else df
 
 
+# Inputs up to this size may be spread before CPU-heavy parsing.
+SPREAD_MAX_BYTES = 1 << 30
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy work (JSON parsing) at least one partition per core.
 
-    A table stored as few large row groups scans as few tasks; when that is
-    fewer than the session's default parallelism, rows are spread round-robin
-    first.  Inputs that already scan as many tasks are left unchanged, so at
-    scale this adds no shuffle.
+    A small table stored as few large row groups scans as few tasks; when
+    that is fewer than the session's default parallelism and the files hold
+    at most SPREAD_MAX_BYTES, rows are spread round-robin first.  Larger
+    inputs already scan as many tasks and are left unchanged, so at scale
+    this adds no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    from farewatch.sources.hadoop_fs import total_bytes
+
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    if total_bytes(spark, df.inputFiles()) > SPREAD_MAX_BYTES:
+        return df
+    return df.repartition(cores)
