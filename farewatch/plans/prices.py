@@ -46,10 +46,12 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_price_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One JSON document per KEY, written as JSON lines and read back."""
+    from farewatch.sources.documents import read_documents, write_documents
+
     docs = ops.price_documents(ops.reduce_prices(_stored(spark, folder)))
     out = work_path(spark, "price_documents")
-    docs.select("doc").write.text(out)
-    written = spark.read.text(out).select(F.col("value").alias("doc"))
+    write_documents(docs, out)
+    written = read_documents(spark, out)
     fields = F.from_json("doc", "ts string, origin string, destination string, departureTime string")
 
     def clock(c):
