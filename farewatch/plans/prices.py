@@ -212,7 +212,7 @@ def backfill_prices(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-# Reference results in DuckDB SQL over the same tables (views named as the
+# Expected results in DuckDB SQL over the same tables (views named as the
 # tables).  ``stored`` and ``incoming`` are each reduced to one row per KEY.
 _REDUCED_SQL = """
 WITH s0 AS (

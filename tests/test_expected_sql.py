@@ -1,4 +1,4 @@
-"""Relational jobs against their reference SQL in DuckDB, on two data sets:
+"""Relational jobs against their expected results in DuckDB SQL, on two data sets:
 the small scale tables and the odd copy (nulls, repeated rows and keys)."""
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ CASES = [
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, which, module, name):
+def test_matches_expected_sql(spark, data_dir, which, module, name):
     folder = f"{data_dir}/{which}"
     got = spark_rows(getattr(module, name)(spark, folder))
     want = duck(folder).execute(getattr(module, name.upper() + "_SQL")).df()
