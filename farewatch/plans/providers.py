@@ -241,7 +241,7 @@ def unknown_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("response").alias("source"), "code"
     )
     counts = plan_codes.unionByName(response_codes).groupBy("source", "code").agg(F.count(F.lit(1)).alias("occurrences"))
-    # The airport list is a small reference table; broadcast it under a checked bound.
+    # The airport list is a small lookup table; broadcast it under a checked bound.
     iata = broadcast_if_small(read_table(spark, folder, "airports").select("iata").distinct(), 100_000)
     exact = counts.join(iata.withColumnRenamed("iata", "code"), "code", "left_anti")
     known = iata.select(F.col("iata").alias("norm"), F.lit(True).alias("normalized_known"))

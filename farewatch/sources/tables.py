@@ -34,7 +34,7 @@ def read_in_stored_order(spark: SparkSession, folder: str, name: str) -> DataFra
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    Meant for reference tables (such as the airport list): the count is
+    Meant for lookup tables (such as the airport list): the count is
     cheap there, and a table that has grown past the bound is joined by key
     instead of being copied to every task.
     """
