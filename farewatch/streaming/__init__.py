@@ -4,8 +4,12 @@ from farewatch.streaming.jobs import (
     collect_stream,
     dedupe_stream,
     quarantine_stream,
+    late_rows_per_batch,
+    read_collected_messages,
+    read_response_stream,
     read_topic_stream,
     track_prices,
+    track_prices_from_answers,
     window_minima_stream,
 )
 
@@ -13,7 +17,11 @@ __all__ = [
     "collect_stream",
     "dedupe_stream",
     "quarantine_stream",
+    "late_rows_per_batch",
+    "read_collected_messages",
+    "read_response_stream",
     "read_topic_stream",
     "track_prices",
+    "track_prices_from_answers",
     "window_minima_stream",
 ]
