@@ -2,6 +2,7 @@
 
 from farewatch.streaming.jobs import (
     collect_stream,
+    configure_state,
     dedupe_stream,
     quarantine_stream,
     late_rows_per_batch,
@@ -15,6 +16,7 @@ from farewatch.streaming.jobs import (
 
 __all__ = [
     "collect_stream",
+    "configure_state",
     "dedupe_stream",
     "quarantine_stream",
     "late_rows_per_batch",
