@@ -64,9 +64,9 @@ def response_audit(
     units = with_message.select(
         "*", F.when(has_fare(F.col("message")), parse_clock(F.col("message.ts"))).alias("rec_ts")
     )
-    chunks, bound = time_chunks(responses, "fetched_at")
+    units, chunks, bound = time_chunks(units, "fetched_at")
     with_prior = prior_max(
         units, chunks, ["fetched_at", "response_id"], "rec_ts", skip=1, total="latest", max_chunks=bound
-    )
+    ).drop("_tc")
     fares = flatten_message_struct(with_prior, "message", ["response_id", "prior", "latest"])
     return late_flags(fares, "prior", "latest", duration, delay_seconds)

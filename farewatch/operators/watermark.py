@@ -112,17 +112,29 @@ def stored_order_chunks(units: DataFrame, file_col: str, row_col: str) -> tuple[
     return [F.col(file_col), F.floor(F.col(row_col) / F.lit(width))], files + rows // width + 1
 
 
-def time_chunks(units: DataFrame, ts: str) -> tuple[list[Column], int]:
-    """Chunk key for units ordered by a timestamp (ties broken by ``order``),
-    and a bound on the number of chunks."""
-    micros = F.unix_micros(F.col(ts))
-    bounds = units.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo = bounds["lo"] if bounds["lo"] is not None else 0
-    hi = bounds["hi"] if bounds["hi"] is not None else 0
-    # Time is not uniform; size by rows too so a chunk holds few rows on average.
-    chunks = min(MAX_CHUNKS, max(1, bounds["n"] // MIN_CHUNK_ROWS))
-    width = max(1, -(-(hi - lo + 1) // chunks))
-    return [F.floor((micros - F.lit(lo)) / F.lit(width))], (hi - lo) // width + 1
+def time_chunks(units: DataFrame, ts: str) -> tuple[DataFrame, list[Column], int]:
+    """Chunk key for units ordered by a timestamp (ties broken by ``order``).
+
+    Chunks are cut at approximate quantiles of the timestamp, so a burst of
+    rows in a short time range is spread over as many chunks as its rows
+    need.  Rows with one exact timestamp stay in one chunk, which keeps the
+    ranges contiguous.  Returns the units with a ``_tc`` chunk column, the
+    chunk key and a bound on the number of chunks.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    micros = F.unix_micros(F.col(ts)).cast("double")
+    rows = units.count()
+    chunks = min(MAX_CHUNKS, max(1, rows // MIN_CHUNK_ROWS))
+    keyed = units.withColumn("_tm", micros)
+    # Even a single chunk is computed per row, so the join on it stays an
+    # equi-join instead of folding into a constant.
+    probabilities = [i / chunks for i in range(1, chunks)]
+    cuts = set(keyed.approxQuantile("_tm", probabilities, 1.0 / (10 * chunks))) if probabilities else set()
+    # A cut at the epoch keeps at least three splits; extra cuts keep ranges contiguous.
+    splits = [float("-inf"), *sorted(cuts | {0.0}), float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_tm", outputCol="_tc", handleInvalid="keep").transform(keyed)
+    return bucketed.drop("_tm"), [F.col("_tc")], len(splits)
 
 
 def late_flags(
