@@ -1,6 +1,7 @@
 """Structured Streaming jobs built from the same transforms as the batch jobs."""
 
 from farewatch.streaming.jobs import (
+    clean_fares_stream,
     collect_stream,
     configure_state,
     dedupe_stream,
@@ -15,6 +16,7 @@ from farewatch.streaming.jobs import (
 )
 
 __all__ = [
+    "clean_fares_stream",
     "collect_stream",
     "configure_state",
     "dedupe_stream",
