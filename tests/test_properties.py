@@ -84,3 +84,62 @@ def test_in_order_stream_equals_batch_on_closed_windows(spark, fares):
     assert {(r["_ws"], r["flightNumber"], r["a"]) for r in emitted.collect()} == {
         (r["ts"], r["flightNumber"], r["amount"]) for r in batch.collect()
     }
+
+
+clock_text = st.one_of(
+    st.datetimes(min_value=dt.datetime(1999, 1, 1), max_value=dt.datetime(2040, 1, 1)).map(
+        lambda d: d.strftime("%Y-%m-%dT%H:%M:%S.") + f"{d.microsecond // 1000:03d}Z"
+    ),
+    st.text(alphabet="0123456789-:.TZ+ ", max_size=26),
+    st.just("2026-02-30T10:00:00.000Z"),
+    st.just("2026-03-05T10:00:06Z"),
+    st.just("2026-03-05T10:00:06.123456Z"),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(clock_text, min_size=1, max_size=40))
+def test_clock_parsing_matches_rule(spark, texts):
+    from farewatch.functions.clock import parse_clock
+    from tests import brute
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_clock(F.col("t"))).collect()]
+    assert got == [brute.clock(t) for t in texts]
+
+
+# Made-up messages with odd shapes: missing or null levels, quoted amounts,
+# short time arrays and unknown fields.
+leaf_amount = st.one_of(st.integers(1, 500), st.floats(1, 500, allow_nan=False).map(lambda x: round(x, 2)),
+                        st.just("12.5"), st.none(), st.booleans())
+fare_obj = st.one_of(st.fixed_dictionaries({"amount": leaf_amount}), st.fixed_dictionaries({}), st.none(),
+                     st.fixed_dictionaries({"amount": leaf_amount, "extra": st.integers()}))
+flight_obj = st.fixed_dictionaries(
+    {},
+    optional={
+        "fares": st.one_of(st.lists(fare_obj, max_size=3), st.none()),
+        "flight_number": st.sampled_from(["VY 1", "fr 2", "ZQ3", ""]),
+        "time": st.lists(st.sampled_from(["2026-07-01T10:00:00.000Z", "2026-07-01T11:00:00.500Z", "junk"]), max_size=3),
+    },
+)
+date_obj = st.fixed_dictionaries({}, optional={"date_out": st.just("2026-07-01T00:00:00.000"),
+                                               "flights": st.one_of(st.lists(flight_obj, max_size=3), st.none())})
+trip_obj = st.fixed_dictionaries({}, optional={"origin": st.sampled_from(["PMI", "pmi", " MAD"]),
+                                               "destination": st.sampled_from(["BCN", "MAD"]),
+                                               "dates": st.one_of(st.lists(date_obj, max_size=3), st.none())})
+message_obj = st.fixed_dictionaries({}, optional={"trips": st.one_of(st.lists(trip_obj, max_size=3), st.none()),
+                                                  "ts": clock_text})
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(message_obj, min_size=1, max_size=10))
+def test_flattening_matches_brute_force(spark, docs):
+    import collections
+    import json
+
+    from tests import brute
+
+    rows = [(i, "t", 0, BASE, None, json.dumps(d).encode()) for i, d in enumerate(docs)]
+    got = collections.Counter(tuple(r) for r in parse_fares(spark.createDataFrame(rows, TOPIC_SCHEMA)).collect())
+    want = collections.Counter(row for d in docs for row in brute.flatten(brute.decode(json.dumps(d))))
+    assert got == want
