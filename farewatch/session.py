@@ -16,10 +16,26 @@ _SESSION_SETTINGS = {
 }
 
 
+# Shuffles start with at least this many partitions per core; adaptive
+# execution then coalesces them to its advisory size, so a large input never
+# lands in a few huge tasks and a small one never runs many tiny ones.
+PARTITIONS_PER_CORE = 4
+
+
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Pin the settings every job relies on (UTC, adaptive execution)."""
+    """Pin the settings every job relies on (UTC, adaptive execution).
+
+    Unless the session already chose one, shuffles start with
+    PARTITIONS_PER_CORE partitions per core (or the configured shuffle
+    partitions, if more) and adaptive execution coalesces them.
+    """
     for key, value in _SESSION_SETTINGS.items():
         spark.conf.set(key, value)
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if not spark.conf.get(initial, None):
+        cores = spark.sparkContext.defaultParallelism
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.conf.set(initial, str(max(configured, PARTITIONS_PER_CORE * cores)))
     return spark
 
 
