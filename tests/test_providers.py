@@ -240,3 +240,23 @@ def test_responses_stream_prices(spark, sf001):
     got = {(r["ts"], r["origin"], r["destination"], r["departureTime"]): (r["flightNumber"], r["amount"])
            for r in stream_responses_to_prices(spark, sf001).collect()}
     assert got == best
+
+
+def test_saved_body_files_normalize_like_the_table(spark, sf001, scratch):
+    """Answers saved one body per file give the same messages as the table."""
+    import os
+
+    from farewatch.operators.providers import encode_messages, normalize_responses
+    from farewatch.sources.responses import read_saved_bodies
+
+    rows = _responses(sf001)
+    os.makedirs(f"{scratch}/bodies")
+    for r in rows:
+        if r["body"] is not None:
+            with open(f"{scratch}/bodies/{r['response_id']}.json", "w", encoding="utf-8") as fh:
+                fh.write(r["body"])
+    files = read_saved_bodies(spark, f"{scratch}/bodies")
+    got = {r["file"]: json.loads(r["value"]) for r in encode_messages(normalize_responses(files, keep=["file"]), keep=["file"]).collect()}
+    want = {f"{r['response_id']}.json": brute.normalize_body(r["body"]) for r in rows
+            if r["body"] is not None and brute.normalize_body(r["body"]) is not None}
+    assert got == want and len(got) > 0
