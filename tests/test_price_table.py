@@ -12,6 +12,7 @@ from farewatch.operators.fares import window_min_fares
 from farewatch.operators.prices import merge_lowest, price_changes
 from farewatch.sources.price_table import PriceTable, read_prices
 
+# Routes, flights and prices below are made up for the test.
 W0 = dt.datetime(2026, 3, 5, 10, 0)
 W1 = dt.datetime(2026, 3, 5, 10, 1)
 DEP = dt.datetime(2026, 7, 1, 10, 0)
