@@ -8,6 +8,7 @@ from farewatch.streaming.jobs import (
     quarantine_stream,
     late_rows_per_batch,
     read_collected_messages,
+    read_fare_stream,
     read_response_stream,
     read_topic_stream,
     track_prices,
@@ -23,6 +24,7 @@ __all__ = [
     "quarantine_stream",
     "late_rows_per_batch",
     "read_collected_messages",
+    "read_fare_stream",
     "read_response_stream",
     "read_topic_stream",
     "track_prices",

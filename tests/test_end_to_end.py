@@ -113,3 +113,17 @@ def test_approximate_reports_within_bounds(spark, data_dir, which):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= max(0.01 * n, 0)
+
+
+def test_backfill_twice_adds_nothing(spark, sf001, scratch):
+    from farewatch.functions.schemas import TOPIC_SCHEMA
+    from farewatch.operators.fares import windowed
+    from farewatch.operators.messages import parse_fares
+    from farewatch.sources.price_table import PriceTable
+
+    table = PriceTable.create(spark, f"{scratch}/prices", [f"{sf001}/stored_prices.parquet"])
+    fares = windowed(parse_fares(spark.read.schema(TOPIC_SCHEMA).parquet(f"{sf001}/fare_messages.parquet")))
+    assert table.upsert(fares).count() > 0
+    before = {tuple(r) for r in table.read().collect()}
+    assert table.upsert(fares).count() == 0
+    assert {tuple(r) for r in table.read().collect()} == before
