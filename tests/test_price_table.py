@@ -128,3 +128,17 @@ def test_daily_versions_replay_days(spark, sf001, scratch):
         assert {tuple(r) for r in table.read(version=version).collect()} == {tuple(r) for r in seq.read().collect()}
     # The last version equals the one-shot merge.
     assert {tuple(r) for r in table.read().collect()} == {tuple(r) for r in merge_lowest(spark.read.parquet(stored), incoming).collect()}
+
+
+def test_create_refuses_existing_and_reopen_works(spark, scratch):
+    root = f"{scratch}/prices"
+    table = PriceTable.create(spark, root)
+    table.upsert(_rows(spark, [(W0, "PMI", "MAD", "VY 1", DEP, 10.0)]))
+    with pytest.raises(FileExistsError):
+        PriceTable.create(spark, root)
+    again = PriceTable(spark, root)
+    assert _state(again) == {(W0, DEP): ("VY 1", 10.0)}
+    # A table that was never created starts empty on its first write.
+    fresh = PriceTable(spark, f"{scratch}/fresh")
+    fresh.upsert(_rows(spark, [(W0, "PMI", "MAD", "VY 2", None, 12.0)]))
+    assert _state(fresh) == {(W0, None): ("VY 2", 12.0)}
