@@ -254,3 +254,33 @@ def unknown_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
 def provider_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Every field path seen in answer bodies, bodies carrying it, and use."""
     return field_inventory(_responses(spark, folder))
+
+
+# Expected result of plan_searches in DuckDB SQL over the same tables.
+PLAN_SEARCHES_SQL = """
+WITH o AS (
+  SELECT p.*, u.origin, u.origin_pos
+  FROM search_plans p,
+       LATERAL (SELECT unnest(p.origins) AS origin, unnest(generate_series(1, len(p.origins))) AS origin_pos) u
+), od AS (
+  SELECT o.*, v.destination, v.destination_pos
+  FROM o,
+       LATERAL (SELECT unnest(o.destinations) AS destination,
+                       unnest(generate_series(1, len(o.destinations))) AS destination_pos) v
+), f AS (
+  SELECT plan_id, CAST(origin_pos AS INTEGER) AS origin_pos, CAST(destination_pos AS INTEGER) AS destination_pos,
+         origin, destination, endpoint,
+         coalesce(date_out, '2020-07-01') AS date_out, coalesce(date_in, '2020-07-17') AS date_in,
+         coalesce(discount, '0') AS discount, coalesce(round_trip, 'true') AS round_trip,
+         coalesce(teens, '0') AS teens, coalesce(adults, '1') AS adults, coalesce(children, '0') AS children,
+         coalesce(infants, '0') AS infants, coalesce(is_connected, 'false') AS is_connected
+  FROM od
+)
+SELECT plan_id, origin_pos, destination_pos, origin, destination, date_out, date_in,
+       endpoint || '?ADT=' || adults || '&CHD=' || children || '&DateIn=' || date_in || '&DateOut=' || date_out
+       || '&Destination=' || destination || '&Disc=' || discount || '&INF=' || infants || '&Origin=' || origin
+       || '&RoundTrip=' || round_trip || '&TEEN=' || teens
+       || '&FlexDaysIn=2&FlexDaysBeforeIn=2&FlexDaysOut=2&FlexDaysBeforeOut=2&ToUs=AGREED&IncludeConnectingFlights='
+       || is_connected AS url
+FROM f
+"""

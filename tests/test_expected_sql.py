@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from farewatch.plans import prices, quotes
+from farewatch.plans import prices, providers, quotes
 from tests.conftest import assert_same, duck, spark_rows
 
 CASES = [
@@ -37,6 +37,7 @@ CASES = [
     (prices, "cheapest_departure_per_day"),
     (prices, "duplicate_keys"),
     (prices, "route_price_volatility"),
+    (providers, "plan_searches"),
 ]
 
 
