@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from farewatch.plans import prices, providers, quotes
+from farewatch.plans import messages, prices, providers, quotes
 from tests.conftest import assert_same, duck, spark_rows
 
 CASES = [
@@ -38,6 +38,11 @@ CASES = [
     (prices, "duplicate_keys"),
     (prices, "route_price_volatility"),
     (providers, "plan_searches"),
+    (messages, "parse_fares"),
+    (messages, "fare_count"),
+    (messages, "distinct_origins"),
+    (messages, "message_window_minima"),
+    (messages, "parse_fares_typed_check"),
 ]
 
 
