@@ -43,6 +43,13 @@ CASES = [
     (messages, "distinct_origins"),
     (messages, "message_window_minima"),
     (messages, "parse_fares_typed_check"),
+    (messages, "message_envelopes"),
+    (messages, "flatten_trips"),
+    (messages, "flatten_dates"),
+    (messages, "flight_times"),
+    (messages, "message_fare_counts"),
+    (messages, "dedupe_messages"),
+    (messages, "message_volume_per_hour"),
 ]
 
 
