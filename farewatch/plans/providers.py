@@ -284,3 +284,158 @@ SELECT plan_id, origin_pos, destination_pos, origin, destination, date_out, date
        || is_connected AS url
 FROM f
 """
+
+_CLOCK_SQL = r"""CASE WHEN regexp_full_match({x}, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}\.\d{{3}}Z')
+     THEN date_trunc('second', try_strptime({x}, '%Y-%m-%dT%H:%M:%S.%gZ')) END"""
+
+
+def _json_list(doc: str, path: str) -> str:
+    return f"CASE WHEN json_type({doc}, '$.{path}') = 'ARRAY' THEN CAST({doc}->'$.{path}' AS JSON[]) END"
+
+
+def _json_len(doc: str, path: str) -> str:
+    return f"CASE WHEN json_type({doc}, '$.{path}') = 'ARRAY' THEN CAST(json_array_length({doc}, '$.{path}') AS INTEGER) END"
+
+
+# Answers, their trips, dates and flights with 1-based positions.
+_ANSWERS_SQL = f"""
+WITH r AS (
+  SELECT response_id, plan_id, origin AS req_origin, destination AS req_destination, http_status,
+         CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_type(CAST(body AS JSON)) = 'OBJECT' ELSE false END AS obj,
+         CASE WHEN body IS NOT NULL AND json_valid(body) THEN CAST(body AS JSON) END AS j
+  FROM provider_responses
+), o AS (SELECT * FROM r WHERE obj)
+, t AS (
+  SELECT response_id, j, unnest(trips) AS trip, CAST(unnest(generate_series(1, len(trips))) AS INTEGER) AS trip_pos
+  FROM (SELECT response_id, j, {_json_list('j', 'trips')} AS trips FROM o)
+), d AS (
+  SELECT response_id, j, trip_pos, trip, unnest(dates) AS dt, CAST(unnest(generate_series(1, len(dates))) AS INTEGER) AS date_pos
+  FROM (SELECT *, {_json_list('trip', 'dates')} AS dates FROM t)
+), f AS (
+  SELECT response_id, j, trip_pos, trip, date_pos, unnest(flights) AS fl,
+         CAST(unnest(generate_series(1, len(flights))) AS INTEGER) AS flight_pos
+  FROM (SELECT *, {_json_list('dt', 'flights')} AS flights FROM d)
+), p AS (
+  SELECT *, {_json_list("fl", "regularFare.fares")} AS fare_list FROM f
+  WHERE json_type(fl, '$.regularFare') = 'OBJECT'
+), x AS (
+  SELECT response_id, j->>'$.serverTimeUTC' AS ts_text, trip->>'$.origin' AS origin,
+         trip->>'$.destination' AS destination, fl->>'$.flightNumber' AS flightNumber,
+         CASE WHEN json_type(fl, '$.timeUTC') = 'ARRAY' THEN fl->'$.timeUTC'->>0 END AS dep_text,
+         CASE WHEN json_type(fl, '$.timeUTC') = 'ARRAY' THEN fl->'$.timeUTC'->>1 END AS arr_text,
+         unnest(fare_list) AS fare
+  FROM p
+), fares AS (
+  SELECT response_id, {_CLOCK_SQL.format(x='ts_text')} AS ts, origin, destination, flightNumber,
+         {_CLOCK_SQL.format(x='dep_text')} AS departureTime, {_CLOCK_SQL.format(x='arr_text')} AS arrivalTime,
+         CASE WHEN json_type(fare, '$.amount') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+              THEN CAST(fare->>'$.amount' AS DOUBLE) END AS amount
+  FROM x
+)
+"""
+
+RESPONSE_ENVELOPES_SQL = _ANSWERS_SQL + f"""
+SELECT response_id, http_status, obj AS parsed, CASE WHEN obj THEN j->>'$.serverTimeUTC' END AS ts,
+       CASE WHEN obj THEN {_json_len('j', 'trips')} END AS trip_count
+FROM r
+"""
+
+PROVIDER_FARES_SQL = _ANSWERS_SQL + """
+SELECT response_id, ts, origin, destination, flightNumber, departureTime, arrivalTime, amount FROM fares
+"""
+
+PUBLISH_ROUNDTRIP_SQL = _ANSWERS_SQL + """
+SELECT ts, origin, destination, flightNumber, departureTime, arrivalTime, amount FROM fares
+"""
+
+RESPONSES_TO_PRICES_SQL = _ANSWERS_SQL + """
+, w AS (
+  SELECT time_bucket(INTERVAL '1 minute', ts, TIMESTAMP '1970-01-01') AS ts, origin, destination, flightNumber,
+         departureTime, amount
+  FROM fares WHERE ts IS NOT NULL AND amount IS NOT NULL
+)
+SELECT ts, origin, destination, flightNumber, departureTime, amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY ts, origin, destination, departureTime
+                               ORDER BY amount, flightNumber NULLS FIRST) AS rn FROM w) WHERE rn = 1
+"""
+
+UNPRICED_FLIGHTS_SQL = _ANSWERS_SQL + """
+SELECT response_id, trip_pos, date_pos, flight_pos, fl->>'$.flightNumber' AS flightNumber,
+       CASE WHEN json_type(fl, '$.regularFare') IS NULL THEN 'missing' ELSE 'null' END AS reason
+FROM f
+WHERE json_type(fl) = 'OBJECT' AND (json_type(fl, '$.regularFare') IS NULL OR json_type(fl, '$.regularFare') = 'NULL')
+"""
+
+RESPONSE_DATE_COUNTS_SQL = _ANSWERS_SQL + f"""
+, per_date AS (
+  SELECT response_id, trip_pos, date_pos,
+         count(*) FILTER (WHERE json_type(fl, '$.regularFare') = 'OBJECT') AS priced_flights,
+         sum(CASE WHEN json_type(fl, '$.regularFare') = 'OBJECT'
+                  THEN coalesce({_json_len('fl', 'regularFare.fares')}, 0) ELSE 0 END) AS fares
+  FROM f GROUP BY ALL
+)
+SELECT d.response_id, d.trip_pos, d.date_pos, d.trip->>'$.origin' AS origin, d.trip->>'$.destination' AS destination,
+       d.dt->>'$.dateOut' AS date_out,
+       CAST(coalesce({_json_len('d.dt', 'flights')}, 0) AS INTEGER) AS flights,
+       CAST(coalesce(per_date.priced_flights, 0) AS INTEGER) AS priced_flights,
+       CAST(coalesce(per_date.fares, 0) AS INTEGER) AS fares
+FROM d LEFT JOIN per_date USING (response_id, trip_pos, date_pos)
+"""
+
+PLAN_RESPONSE_OUTCOMES_SQL = _ANSWERS_SQL + f"""
+, priced AS (
+  SELECT response_id, bool_or(json_type(fl, '$.regularFare') = 'OBJECT') AS any_priced FROM f GROUP BY 1
+), outcome AS (
+  SELECT r.plan_id,
+         CASE WHEN r.http_status IS NULL THEN 'no_answer'
+              WHEN r.http_status <> 200 THEN 'error'
+              WHEN NOT r.obj THEN 'not_json'
+              WHEN coalesce({_json_len('r.j', 'trips')}, 0) = 0 THEN 'no_trips'
+              WHEN coalesce(priced.any_priced, false) THEN 'priced'
+              ELSE 'unpriced' END AS outcome
+  FROM r LEFT JOIN priced USING (response_id)
+)
+SELECT s.plan_id, count(o.outcome) AS responses,
+       count(*) FILTER (WHERE o.outcome = 'no_answer') AS no_answer,
+       count(*) FILTER (WHERE o.outcome = 'error') AS error,
+       count(*) FILTER (WHERE o.outcome = 'not_json') AS not_json,
+       count(*) FILTER (WHERE o.outcome = 'no_trips') AS no_trips,
+       count(*) FILTER (WHERE o.outcome = 'unpriced') AS unpriced,
+       count(*) FILTER (WHERE o.outcome = 'priced') AS priced
+FROM search_plans s LEFT JOIN outcome o ON o.plan_id = s.plan_id
+GROUP BY s.plan_id
+"""
+
+ROUTE_COVERAGE_SQL = _ANSWERS_SQL + f"""
+, pairs AS (
+  SELECT DISTINCT plan_id, upper(trim(o)) AS origin, upper(trim(dd)) AS destination
+  FROM (SELECT plan_id, unnest(origins) AS o, destinations FROM search_plans),
+       LATERAL (SELECT unnest(destinations) AS dd)
+), per_answer AS (
+  SELECT r.response_id, r.plan_id, upper(trim(r.req_origin)) AS origin, upper(trim(r.req_destination)) AS destination,
+         coalesce((SELECT sum(coalesce({_json_len('p.fl', 'regularFare.fares')}, 0)) FROM p
+                   WHERE p.response_id = r.response_id
+                     AND upper(trim(p.trip->>'$.origin')) = upper(trim(r.req_origin))), 0) AS fares
+  FROM r
+), counts AS (
+  SELECT plan_id, origin, destination, count(*) AS responses, sum(fares) AS fares FROM per_answer GROUP BY ALL
+)
+SELECT pairs.plan_id, pairs.origin, pairs.destination,
+       coalesce(counts.responses, 0) AS responses, CAST(coalesce(counts.fares, 0) AS BIGINT) AS fares
+FROM pairs LEFT JOIN counts
+  ON counts.plan_id = pairs.plan_id AND counts.origin = pairs.origin AND counts.destination = pairs.destination
+"""
+
+UNKNOWN_AIRPORT_CODES_SQL = _ANSWERS_SQL + """
+, codes AS (
+  SELECT 'plan' AS source, unnest(list_concat(origins, destinations)) AS code FROM search_plans
+  UNION ALL
+  SELECT 'response', trip->>'$.origin' FROM t WHERE json_type(trip) = 'OBJECT'
+  UNION ALL
+  SELECT 'response', trip->>'$.destination' FROM t WHERE json_type(trip) = 'OBJECT'
+), counted AS (SELECT source, code, count(*) AS occurrences FROM codes GROUP BY ALL)
+SELECT source, code, occurrences,
+       EXISTS (SELECT 1 FROM airports a WHERE a.iata = upper(trim(counted.code))) AS normalized_known
+FROM counted
+WHERE NOT EXISTS (SELECT 1 FROM airports a WHERE a.iata = counted.code)
+"""

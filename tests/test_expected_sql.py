@@ -50,6 +50,15 @@ CASES = [
     (messages, "message_fare_counts"),
     (messages, "dedupe_messages"),
     (messages, "message_volume_per_hour"),
+    (providers, "response_envelopes"),
+    (providers, "provider_fares"),
+    (providers, "publish_roundtrip"),
+    (providers, "responses_to_prices"),
+    (providers, "unpriced_flights"),
+    (providers, "response_date_counts"),
+    (providers, "plan_response_outcomes"),
+    (providers, "route_coverage"),
+    (providers, "unknown_airport_codes"),
 ]
 
 
@@ -60,3 +69,12 @@ def test_matches_expected_sql(spark, data_dir, which, module, name):
     got = spark_rows(getattr(module, name)(spark, folder))
     want = duck(folder).execute(getattr(module, name.upper() + "_SQL")).df()
     assert_same(got, want)
+
+
+@pytest.mark.parametrize("name", ["unknown_airport_codes", "route_coverage", "plan_response_outcomes"])
+def test_plan_checks_match_sql_at_larger_scale(spark, data_dir, name):
+    """sf0.1 holds the dirty plan codes (padded, lower case) the small scale lacks."""
+    folder = f"{data_dir}/sf0.1"
+    got = spark_rows(getattr(providers, name)(spark, folder))
+    want = duck(folder).execute(getattr(providers, name.upper() + "_SQL")).df()
+    assert_same(got, want)
