@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from farewatch.plans import messages, prices, providers, quotes
+from farewatch.plans import messages, prices, providers, quotes, streams
 from tests.conftest import assert_same, duck, spark_rows
 
 CASES = [
@@ -59,6 +59,9 @@ CASES = [
     (providers, "plan_response_outcomes"),
     (providers, "route_coverage"),
     (providers, "unknown_airport_codes"),
+    (messages, "quarantine_messages"),
+    (streams, "stream_quarantine_messages"),
+    (streams, "stream_dedupe_messages"),
 ]
 
 
