@@ -10,6 +10,7 @@ from farewatch.functions.schemas import KEY, MINIMUM_COLUMNS, TOPIC_SCHEMA
 from farewatch.operators import prices as ops
 from farewatch.operators.fares import windowed
 from farewatch.operators.messages import parse_fares
+from farewatch.plans.messages import FARE_ROWS_CTE_SQL
 from farewatch.session import prepare_session, work_path
 from farewatch.sources.price_table import PriceTable, read_prices
 from farewatch.sources.tables import read_table, spread, table_path
@@ -310,3 +311,18 @@ SELECT timezone('UTC', ts) AS ts, origin, destination, timezone('UTC', departure
        count(*) AS rows, count(DISTINCT {'f': flightNumber, 'a': amount}) AS distinct_rows
 FROM stored_prices GROUP BY ALL HAVING count(*) > 1
 """
+
+# Backfill: the message flattening rule plus the keep-lowest merge with stored rows.
+BACKFILL_PRICES_SQL = FARE_ROWS_CTE_SQL + """
+, u AS (
+  SELECT time_bucket(INTERVAL '1 minute', ts, TIMESTAMP '1970-01-01') AS ts, origin, destination, flightNumber,
+         departureTime, amount, 1 AS side
+  FROM fares WHERE ts IS NOT NULL AND amount IS NOT NULL
+  UNION ALL
+  SELECT timezone('UTC', ts), origin, destination, flightNumber, timezone('UTC', departureTime), amount, 0
+  FROM stored_prices WHERE amount IS NOT NULL
+)
+SELECT ts, origin, destination, flightNumber, departureTime, amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY ts, origin, destination, departureTime
+                               ORDER BY amount, side, flightNumber NULLS FIRST) AS rn FROM u) WHERE rn = 1
+"""

@@ -298,7 +298,7 @@ def _json_len(doc: str, path: str) -> str:
 
 
 # Answers, their trips, dates and flights with 1-based positions.
-_ANSWERS_SQL = f"""
+ANSWER_ROWS_CTE_SQL = f"""
 WITH r AS (
   SELECT response_id, plan_id, origin AS req_origin, destination AS req_destination, http_status,
          CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_type(CAST(body AS JSON)) = 'OBJECT' ELSE false END AS obj,
@@ -334,21 +334,21 @@ WITH r AS (
 )
 """
 
-RESPONSE_ENVELOPES_SQL = _ANSWERS_SQL + f"""
+RESPONSE_ENVELOPES_SQL = ANSWER_ROWS_CTE_SQL + f"""
 SELECT response_id, http_status, obj AS parsed, CASE WHEN obj THEN j->>'$.serverTimeUTC' END AS ts,
        CASE WHEN obj THEN {_json_len('j', 'trips')} END AS trip_count
 FROM r
 """
 
-PROVIDER_FARES_SQL = _ANSWERS_SQL + """
+PROVIDER_FARES_SQL = ANSWER_ROWS_CTE_SQL + """
 SELECT response_id, ts, origin, destination, flightNumber, departureTime, arrivalTime, amount FROM fares
 """
 
-PUBLISH_ROUNDTRIP_SQL = _ANSWERS_SQL + """
+PUBLISH_ROUNDTRIP_SQL = ANSWER_ROWS_CTE_SQL + """
 SELECT ts, origin, destination, flightNumber, departureTime, arrivalTime, amount FROM fares
 """
 
-RESPONSES_TO_PRICES_SQL = _ANSWERS_SQL + """
+RESPONSES_TO_PRICES_SQL = ANSWER_ROWS_CTE_SQL + """
 , w AS (
   SELECT time_bucket(INTERVAL '1 minute', ts, TIMESTAMP '1970-01-01') AS ts, origin, destination, flightNumber,
          departureTime, amount
@@ -359,14 +359,14 @@ SELECT ts, origin, destination, flightNumber, departureTime, amount FROM (
                                ORDER BY amount, flightNumber NULLS FIRST) AS rn FROM w) WHERE rn = 1
 """
 
-UNPRICED_FLIGHTS_SQL = _ANSWERS_SQL + """
+UNPRICED_FLIGHTS_SQL = ANSWER_ROWS_CTE_SQL + """
 SELECT response_id, trip_pos, date_pos, flight_pos, fl->>'$.flightNumber' AS flightNumber,
        CASE WHEN json_type(fl, '$.regularFare') IS NULL THEN 'missing' ELSE 'null' END AS reason
 FROM f
 WHERE json_type(fl) = 'OBJECT' AND (json_type(fl, '$.regularFare') IS NULL OR json_type(fl, '$.regularFare') = 'NULL')
 """
 
-RESPONSE_DATE_COUNTS_SQL = _ANSWERS_SQL + f"""
+RESPONSE_DATE_COUNTS_SQL = ANSWER_ROWS_CTE_SQL + f"""
 , per_date AS (
   SELECT response_id, trip_pos, date_pos,
          count(*) FILTER (WHERE json_type(fl, '$.regularFare') = 'OBJECT') AS priced_flights,
@@ -382,7 +382,7 @@ SELECT d.response_id, d.trip_pos, d.date_pos, d.trip->>'$.origin' AS origin, d.t
 FROM d LEFT JOIN per_date USING (response_id, trip_pos, date_pos)
 """
 
-PLAN_RESPONSE_OUTCOMES_SQL = _ANSWERS_SQL + f"""
+PLAN_RESPONSE_OUTCOMES_SQL = ANSWER_ROWS_CTE_SQL + f"""
 , priced AS (
   SELECT response_id, bool_or(json_type(fl, '$.regularFare') = 'OBJECT') AS any_priced FROM f GROUP BY 1
 ), outcome AS (
@@ -406,7 +406,7 @@ FROM search_plans s LEFT JOIN outcome o ON o.plan_id = s.plan_id
 GROUP BY s.plan_id
 """
 
-ROUTE_COVERAGE_SQL = _ANSWERS_SQL + f"""
+ROUTE_COVERAGE_SQL = ANSWER_ROWS_CTE_SQL + f"""
 , pairs AS (
   SELECT DISTINCT plan_id, upper(trim(o)) AS origin, upper(trim(dd)) AS destination
   FROM (SELECT plan_id, unnest(origins) AS o, destinations FROM search_plans),
@@ -426,7 +426,7 @@ FROM pairs LEFT JOIN counts
   ON counts.plan_id = pairs.plan_id AND counts.origin = pairs.origin AND counts.destination = pairs.destination
 """
 
-UNKNOWN_AIRPORT_CODES_SQL = _ANSWERS_SQL + """
+UNKNOWN_AIRPORT_CODES_SQL = ANSWER_ROWS_CTE_SQL + """
 , codes AS (
   SELECT 'plan' AS source, unnest(list_concat(origins, destinations)) AS code FROM search_plans
   UNION ALL

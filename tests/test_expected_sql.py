@@ -62,6 +62,14 @@ CASES = [
     (messages, "quarantine_messages"),
     (streams, "stream_quarantine_messages"),
     (streams, "stream_dedupe_messages"),
+    (streams, "stream_window_min_fares"),
+    (streams, "stream_open_windows"),
+    (streams, "stream_late_fares"),
+    (streams, "stream_price_table"),
+    (streams, "track_prices_stream"),
+    (streams, "message_lateness_profile"),
+    (streams, "stream_responses_to_prices"),
+    (prices, "backfill_prices"),
 ]
 
 
