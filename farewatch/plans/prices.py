@@ -23,6 +23,16 @@ def _stored(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stored_prices")
 
 
+def _reduced_by_series(stored: DataFrame) -> DataFrame:
+    """The reduced table, hash-partitioned by series (route and departure).
+
+    A series is a subset of the KEY, so one shuffle on the series serves both
+    the per-KEY reduction and the per-series windows that follow; a series
+    holds at most one row per window, so no partition outgrows time.
+    """
+    return ops.reduce_prices(stored.repartition(*SERIES))
+
+
 def _incoming(spark: SparkSession, folder: str) -> DataFrame:
     """Priced quotes with ``ts`` moved to the start of their 1-minute window."""
     return windowed(read_table(spark, folder, "fare_quotes"), "1 minute")
@@ -77,7 +87,7 @@ def compact_price_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_history_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Each kept window's price next to the previous window's, per route and departure."""
-    reduced = ops.reduce_prices(_stored(spark, folder))
+    reduced = _reduced_by_series(_stored(spark, folder))
     w = Window.partitionBy(*SERIES).orderBy("ts")
     prev = reduced.select(
         "ts", *SERIES, "amount",
@@ -92,7 +102,7 @@ def price_history_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_low_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Windows whose kept price is below every earlier kept price of the departure."""
-    reduced = ops.reduce_prices(_stored(spark, folder))
+    reduced = _reduced_by_series(_stored(spark, folder))
     w = Window.partitionBy(*SERIES).orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
     low = reduced.select("*", F.min("amount").over(w).alias("previous_low"))
     return low.where(F.col("amount") < F.col("previous_low")).select(
@@ -107,14 +117,14 @@ def _latest(reduced: DataFrame) -> DataFrame:
 
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The most recent kept price of each route and departure."""
-    return _latest(ops.reduce_prices(_stored(spark, folder))).select(
+    return _latest(_reduced_by_series(_stored(spark, folder))).select(
         "origin", "destination", "departureTime", "ts", "flightNumber", "amount"
     )
 
 
 def cheapest_departure_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per route and travel day, the departure with the lowest current price."""
-    latest = _latest(ops.reduce_prices(_stored(spark, folder))).where(F.col("departureTime").isNotNull())
+    latest = _latest(_reduced_by_series(_stored(spark, folder))).where(F.col("departureTime").isNotNull())
     best = latest.groupBy("origin", "destination", F.to_date("departureTime").alias("travel_day")).agg(
         F.min(F.struct("amount", "departureTime", "flightNumber")).alias("b")
     )
