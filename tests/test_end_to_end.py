@@ -127,3 +127,23 @@ def test_backfill_twice_adds_nothing(spark, sf001, scratch):
     before = {tuple(r) for r in table.read().collect()}
     assert table.upsert(fares).count() == 0
     assert {tuple(r) for r in table.read().collect()} == before
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_price_documents(spark, data_dir, which):
+    import json
+
+    folder = f"{data_dir}/{which}"
+    merged = _merge(_stored(folder), [])
+    rows = prices.export_price_documents(spark, folder).collect()
+    assert len(rows) == len(merged)
+    fmt = "%Y-%m-%dT%H:%M:%S.000Z"
+    for r in rows:
+        doc = json.loads(r["doc"])
+        assert list(doc) == ["ts", "origin", "destination", "departureTime", "flightNumber", "amount"]
+        key = (r["ts"], r["origin"], r["destination"], r["departureTime"])
+        flight, amount = merged[key]
+        assert doc["ts"] == r["ts"].strftime(fmt)
+        assert doc["departureTime"] == (None if r["departureTime"] is None else r["departureTime"].strftime(fmt))
+        assert (doc["origin"], doc["destination"], doc["flightNumber"], doc["amount"]) == (
+            r["origin"], r["destination"], flight, amount)
