@@ -439,3 +439,38 @@ SELECT source, code, occurrences,
 FROM counted
 WHERE NOT EXISTS (SELECT 1 FROM airports a WHERE a.iata = counted.code)
 """
+
+
+# Expected messages of the collector in DuckDB SQL: each usable answer rebuilt
+# as {trips, ts} with JSON functions (compare ``value`` as parsed JSON).
+COLLECT_MESSAGES_SQL = r"""
+WITH r AS (
+  SELECT response_id,
+         CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_type(CAST(body AS JSON)) = 'OBJECT' ELSE false END AS obj,
+         CASE WHEN body IS NOT NULL AND json_valid(body) THEN CAST(body AS JSON) END AS j
+  FROM provider_responses
+)
+SELECT response_id, CAST(json_object(
+  'trips', CASE WHEN json_type(j, '$.trips') = 'ARRAY' THEN to_json([
+     CASE WHEN json_type(t) = 'NULL' THEN NULL ELSE json_object(
+       'origin', t->>'$.origin', 'destination', t->>'$.destination',
+       'dates', CASE WHEN json_type(t, '$.dates') = 'ARRAY' THEN to_json([
+          CASE WHEN json_type(d) = 'NULL' THEN NULL ELSE json_object(
+            'date_out', d->>'$.dateOut',
+            'flights', CASE WHEN json_type(d, '$.flights') = 'ARRAY' THEN to_json([
+               json_object(
+                 'fares', CASE WHEN json_type(f, '$.regularFare.fares') = 'ARRAY' THEN to_json([
+                    CASE WHEN json_type(x) = 'NULL' THEN NULL ELSE json_object('amount',
+                      CASE WHEN json_type(x, '$.amount') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+                           THEN CAST(x->>'$.amount' AS DOUBLE) END) END
+                    FOR x IN CAST(f->'$.regularFare.fares' AS JSON[])]) END,
+                 'flight_number', f->>'$.flightNumber',
+                 'time', CASE WHEN json_type(f, '$.timeUTC') = 'ARRAY' THEN f->'$.timeUTC' END)
+               FOR f IN CAST(d->'$.flights' AS JSON[]) IF json_type(f, '$.regularFare') = 'OBJECT']) END) END
+          FOR d IN CAST(t->'$.dates' AS JSON[])]) END) END
+     FOR t IN CAST(j->'$.trips' AS JSON[])]) END,
+  'ts', j->>'$.serverTimeUTC') AS VARCHAR) AS value
+FROM r WHERE obj
+"""
+
+PUBLISH_MESSAGES_SQL = "SELECT response_id, CAST(NULL AS BLOB) AS key, encode(value) AS value FROM (" + COLLECT_MESSAGES_SQL + ")"

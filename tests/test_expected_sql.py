@@ -70,7 +70,25 @@ CASES = [
     (streams, "message_lateness_profile"),
     (streams, "stream_responses_to_prices"),
     (prices, "backfill_prices"),
+    (providers, "collect_messages"),
+    (providers, "publish_messages"),
+    (streams, "collect_messages_stream"),
 ]
+# Columns holding JSON text, compared as parsed JSON.
+JSON_COLUMNS = {"collect_messages": "value", "publish_messages": "value", "collect_messages_stream": "value"}
+
+
+def _as_json(pdf, column):
+    import json
+
+    out = pdf.copy()
+    out[column] = out[column].map(
+        lambda v: None if v is None else json.dumps(json.loads(bytes(v).decode() if isinstance(v, (bytes, bytearray)) else v), sort_keys=True)
+    )
+    for c in out.columns:
+        if c != column:
+            out[c] = out[c].map(lambda v: bytes(v) if isinstance(v, (bytes, bytearray, memoryview)) else v)
+    return out
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
@@ -79,6 +97,8 @@ def test_matches_expected_sql(spark, data_dir, which, module, name):
     folder = f"{data_dir}/{which}"
     got = spark_rows(getattr(module, name)(spark, folder))
     want = duck(folder).execute(getattr(module, name.upper() + "_SQL")).df()
+    if name in JSON_COLUMNS:
+        got, want = _as_json(got, JSON_COLUMNS[name]), _as_json(want, JSON_COLUMNS[name])
     assert_same(got, want)
 
 
