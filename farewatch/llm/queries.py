@@ -9,9 +9,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewatch.llm import decontamination, packing, secrets, simhash
+from farewatch.llm import (
+    chat_format,
+    decontamination,
+    html_text,
+    language_id,
+    packing,
+    quality,
+    secrets,
+    simhash,
+    url_rules,
+    vector_neighbors,
+)
 from farewatch.sources.tables import read_table
 
+#: Texts scored at least this well are kept.
+MIN_QUALITY = 0.3
+#: Verdicts given for hosts and paths.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def held_out(key: str, parts: int, part: int):
+    """Whether the row is kept from training, by the checksum of its key."""
+    return F.crc32(F.col(key).cast("string")) % parts == part
+
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents packed for training, with a checksum of their ids."""
@@ -50,3 +77,63 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(secrets.span_list(base), 256).alias("base_sha256"),
         secrets.span_list(F.col("secret_spans")).alias("spans"),
     )
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """The quality model, learned without the held-out fifth of the labels."""
+    return quality.train(docs, labels.where(~held_out("doc_id", 5, 0)))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a fifth of them is never learned from."""
+    docs = read_table(spark, folder, "documents")
+    model = quality_model(docs, read_table(spark, folder, "labels"))
+    scored = docs.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), quality.quality_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document's text; a third of them is never learned from."""
+    docs = read_table(spark, folder, "documents")
+    out = held_out("doc_id", 3, 1)
+    model = language_id.train(docs.where(~out))
+    found = language_id.with_language(docs.select("doc_id", "text", out.alias("held_out")), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its address."""
+    judged = url_rules.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    texts = html_text.extract_text(read_table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every vector."""
+    found = vector_neighbors.near_vectors(read_table(spark, folder, "embeddings"))
+    return found.select("vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"), "recall")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations of plain texts, and read turns and learned texts back.
+
+    ``turns`` has conv_id, turn, role and text. Digests are SHA-256 in hex: of role,
+    line feed, text, line feed per turn, and of all text under the loss mask.
+    """
+    chats = chat_format.format_chats(turns.withColumn("parts", chat_format.text_part(F.col("text"))))
+    said = F.transform(chat_format.read_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), chat_format.read_text(t["content"]), F.lit("\n")))
+    learned = F.transform("loss_spans", lambda s: chat_format.read_text(F.col("formatted").substr(s["start"] + 1, s["end"] - s["start"])))
+    read = chats.select("conv_id", "formatted", said.alias("said"), F.array_join(learned, "").alias("learned"))
+    return read.select(
+        "conv_id",
+        F.size("said").cast("long").alias("n_turns"),
+        F.sha2(F.array_join("said", ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
