@@ -119,3 +119,22 @@ def near_duplicates(
         "fingerprint", F.coalesce("component_id", "first").alias("component_id")
     )
     return rows.join(owners, "fingerprint").select(key, "fingerprint", "component_id")
+
+
+def without_near_duplicates(
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    shingle_words: int = 4,
+    max_distance: int = 4,
+) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: that of the smallest key.
+
+    Rows with equal key and text are one document. Rows with a null key are
+    no one's duplicate, except of equal rows.
+    """
+    groups = near_duplicates(docs, key, text, shingle_words, max_distance)
+    extra = groups.where(F.col("component_id") != F.col(key)).select(F.col(key).alias("extra")).distinct()
+    kept = docs.join(extra, docs[key] == extra["extra"], "left_anti")
+    rows = kept.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("copy"))
+    return rows.dropDuplicates(["key", "copy"]).select("row.*")
