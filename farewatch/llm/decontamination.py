@@ -153,6 +153,25 @@ def passage_blocks(passages: DataFrame, key: str, text: str, block_chars: int) -
         yield ids, texts
 
 
+def _search(ids: list, block: list, q: int, max_edits: float):
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index = PassageIndex(ids, block, q, max_edits)
+        for batch in batches:
+            rows = [(doc, *hit) for doc, t in zip(batch["doc"], batch["text"]) for hit in index.matches(t)]
+            yield pd.DataFrame(rows, columns=["doc", "passage", "start", "end", "edits"])
+
+    return search
+
+
+def _clean(ids: list, block: list, q: int, max_edits: float):
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        index = PassageIndex(ids, block, q, max_edits)
+        for texts in batches:
+            yield pd.Series([not index.matches(t) for t in texts], dtype=bool)
+
+    return F.pandas_udf(clean, "boolean")
+
+
 def benchmark_matches(
     docs: DataFrame,
     passages: DataFrame,
@@ -177,14 +196,7 @@ def benchmark_matches(
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     found = docs.sparkSession.createDataFrame([], schema)
     for ids, block in passage_blocks(passages, passage_key, passage_text, block_chars):
-
-        def search(batches: Iterator[pd.DataFrame], ids=ids, block=block) -> Iterator[pd.DataFrame]:
-            index = PassageIndex(ids, block, q, max_edits)
-            for batch in batches:
-                rows = [(doc, *hit) for doc, t in zip(batch["doc"], batch["text"]) for hit in index.matches(t)]
-                yield pd.DataFrame(rows, columns=["doc", "passage", "start", "end", "edits"])
-
-        found = found.unionByName(texts.mapInPandas(search, schema))
+        found = found.unionByName(texts.mapInPandas(_search(ids, block, q, max_edits), schema))
     return found.withColumnsRenamed({"doc": key, "passage": passage_key})
 
 
@@ -200,11 +212,5 @@ def without_matches(
 ) -> DataFrame:
     """The rows of ``docs`` in which no passage occurs; no row moves."""
     for ids, block in passage_blocks(passages, passage_key, passage_text, block_chars):
-
-        def clean(batches: Iterator[pd.Series], ids=ids, block=block) -> Iterator[pd.Series]:
-            index = PassageIndex(ids, block, q, max_edits)
-            for texts in batches:
-                yield pd.Series([not index.matches(t) for t in texts], dtype=bool)
-
-        docs = docs.where(F.pandas_udf(clean, "boolean")(F.col(text)))
+        docs = docs.where(_clean(ids, block, q, max_edits)(F.col(text)))
     return docs
