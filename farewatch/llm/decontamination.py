@@ -51,9 +51,10 @@ def align(passage: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, in
     Works in the band of diagonals that the region leaves; None beyond ``budget``.
     """
     m = len(passage)
-    width = max(1, len(region) - m + 1 + budget)
-    padded = np.full(m + width, np.uint32(0xFFFFFFFF))
-    padded[: min(len(region), m + width)] = region[: m + width]
+    # Room on both sides, as edits shift the diagonal either way.
+    width = max(1, len(region) - m + 1 + 2 * budget)
+    padded = np.full(max(m + width, budget + len(region)), np.uint32(0xFFFFFFFF))
+    padded[budget : budget + len(region)] = region
     steps = np.arange(width)
     costs = np.zeros(width, np.int64)
     for i in range(m):
@@ -63,7 +64,7 @@ def align(passage: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, in
         if costs.min() > budget:
             return None
     best = int(costs.argmin())
-    return int(costs[best]), min(m + best, len(region))
+    return int(costs[best]), min(max(m + best - budget, 0), len(region))
 
 
 class PassageIndex:

@@ -155,7 +155,7 @@ def train(
     key: str = "doc_id",
     text: str = "text",
     label: str = "quality",
-    per_label: int = 1_500,
+    per_label: int = 1_000,
 ) -> QualityModel:
     """Fit on at most ``per_label`` labelled documents of each label.
 
