@@ -1,4 +1,4 @@
-"""Parse JSON text that should hold one object."""
+"""Parse JSON text that should hold exactly one object."""
 
 from __future__ import annotations
 
@@ -6,22 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farewatch.functions.schemas import CORRUPT, OBJECT_JSON_OPTIONS, with_corrupt
+from farewatch.functions.schemas import JSON_OPTIONS
 
 
-def parse_objects(df: DataFrame, text: Column, schema: T.StructType, keep: list[str], parsed: str, flag: str) -> DataFrame:
-    """Select ``keep`` plus ``parsed`` (the text parsed with ``schema``) and
-    ``flag`` (true when the text is a JSON object).
+def json_object(text: Column, schema: T.StructType) -> Column:
+    """The object that ``text`` holds, or null.
 
-    The text is parsed once.  Only rows the parser marked as corrupt (bad
-    syntax, a non-object, or a field of another type) are checked again with
-    ``json_object_keys``, which accepts any object.
+    Null is returned for anything but valid UTF-8 text of exactly one JSON
+    object: arrays, scalars, cut-off text, single-quoted text, and an object
+    followed by anything else. Fields of another type than ``schema`` says
+    are null.
     """
-    first = df.select(*keep, text.alias("_text"), F.from_json(text, with_corrupt(schema), OBJECT_JSON_OPTIONS).alias(parsed))
-    p = F.col(parsed)
-    is_object = (
-        F.when(p.isNull(), F.lit(False))
-        .when(p[CORRUPT].isNull(), F.lit(True))
-        .otherwise(F.json_object_keys(F.col("_text")).isNotNull())
-    )
-    return first.select(*keep, parsed, is_object.alias(flag))
+    # Set into an array before an empty object, the text must add one element.
+    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(",{}]")))
+    items = F.from_json(wrapped, T.ArrayType(schema), {**JSON_OPTIONS, "allowSingleQuotes": "false"})
+    return F.transform(F.array(items), lambda found: F.when(F.size(found) == 2, found[0]))[0]
+
+
+def parse_objects(df: DataFrame, text: Column, schema: T.StructType, keep: list[str], parsed: str, flag: str) -> DataFrame:
+    """Select ``keep`` plus ``parsed`` (the text parsed with ``schema``) and
+    ``flag`` (true when the text is one JSON object)."""
+    first = df.select(*keep, json_object(text, schema).alias(parsed))
+    return first.select(*keep, parsed, F.col(parsed).isNotNull().alias(flag))

@@ -122,13 +122,3 @@ KEY = ["ts", "origin", "destination", "departureTime"]
 
 # JSON reader options: only real JSON numbers become amounts ("NaN" text does not).
 JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
-
-# Parsing with a corrupt-record column tells malformed text apart from an
-# object whose fields merely have other types, in the same single parse.
-CORRUPT = "_corrupt_record"
-OBJECT_JSON_OPTIONS = {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT}
-
-
-def with_corrupt(schema: T.StructType) -> T.StructType:
-    """``schema`` plus the string field that receives malformed text."""
-    return T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])

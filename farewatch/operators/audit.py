@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.functions.clock import parse_clock
-from farewatch.functions.schemas import JSON_OPTIONS, MESSAGE_SCHEMA
+from farewatch.functions.jsontext import json_object
+from farewatch.functions.schemas import MESSAGE_SCHEMA
 from farewatch.operators.messages import flatten_message_struct, has_fare, message_text
 from farewatch.operators.providers import AVAILABILITY, Provider
 from farewatch.operators.watermark import (
@@ -30,7 +31,7 @@ from farewatch.operators.watermark import (
 def message_audit(records: DataFrame, duration: str = "1 minute", delay_seconds: int = 30) -> DataFrame:
     """Fares of the message topic with ``msg_offset``, ``late`` and ``emitted``."""
     parsed = records.select(
-        "msg_offset", F.from_json(message_text(F.col("value")), MESSAGE_SCHEMA, JSON_OPTIONS).alias("m")
+        "msg_offset", json_object(message_text(F.col("value")), MESSAGE_SCHEMA).alias("m")
     )
     # A record moves event time only through the fares it yields.
     units = parsed.select("msg_offset", "m", F.when(has_fare(F.col("m")), parse_clock(F.col("m.ts"))).alias("rec_ts"))

@@ -42,7 +42,7 @@ def republished_per_hour(records: DataFrame) -> DataFrame:
     )
     firsts = (
         records.where(F.col("value").isNotNull())
-        .groupBy("value")
+        .groupBy(F.sha2("value", 256).alias("digest"))
         .agg(F.min(F.struct("msg_offset", "msg_time")).alias("f"))
         .groupBy(F.date_trunc("hour", "f.msg_time").alias("hour"))
         .agg(F.count(F.lit(1)).alias("_firsts"))

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.functions.clock import parse_clock
-from farewatch.functions.jsontext import parse_objects
-from farewatch.functions.schemas import FARE_COLUMNS, JSON_OPTIONS, MESSAGE_SCHEMA
+from farewatch.functions.jsontext import json_object, parse_objects
+from farewatch.functions.schemas import FARE_COLUMNS, MESSAGE_SCHEMA
 
 
 def message_text(value: Column) -> Column:
@@ -22,16 +22,11 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is a JSON object (not null, an array, a scalar or truncated)."""
-    return F.json_object_keys(text).isNotNull()
-
-
 def decode_messages(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse each record's ``value`` with the fixed message schema.
 
     Returns ``keep`` columns plus ``msg`` (the parsed struct) and ``is_object``.
-    Malformed text gives a struct of nulls, never an error.
+    Text that is not one JSON object gives null, never an error.
     """
     keep = keep or []
     return parse_objects(records, message_text(F.col("value")), MESSAGE_SCHEMA, keep, "msg", "is_object")
@@ -79,7 +74,7 @@ def flatten_fares(records: DataFrame, keep: list[str] | None = None) -> DataFram
     """
     keep = keep or []
     text = message_text(F.col("value"))
-    parsed = records.select(*keep, F.from_json(text, MESSAGE_SCHEMA, JSON_OPTIONS).alias("m"))
+    parsed = records.select(*keep, json_object(text, MESSAGE_SCHEMA).alias("m"))
     return flatten_message_struct(parsed, "m", keep)
 
 

@@ -1,14 +1,15 @@
 """Profile arbitrary JSON bodies: which field paths occur.
 
 Bodies have no fixed schema here, so a small Arrow-batched helper walks each
-parsed body and emits its distinct paths; Spark then counts bodies per path
-with a distributed aggregate.
+parsed body and counts its distinct paths per batch; Spark then adds the
+counts up.
 """
 
 from __future__ import annotations
 
 import json
 import sys
+from collections import Counter
 from typing import Iterator
 
 import pandas as pd
@@ -62,21 +63,19 @@ def _walk_value(value, path: str, out: set) -> None:
         _paths(value, path, out)
 
 
-def _body_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        ids, paths = [], []
-        for rid, body in zip(batch["response_id"], batch["body"]):
+        bodies: Counter = Counter()
+        for body in batch["body"]:
             try:
                 doc = json.loads(body)
             except (TypeError, ValueError):
                 continue
-            if not isinstance(doc, dict):
-                continue
-            found: set = set()
-            _paths(doc, "", found)
-            ids.extend([rid] * len(found))
-            paths.extend(found)
-        yield pd.DataFrame({"response_id": pd.Series(ids, dtype="int64"), "path": pd.Series(paths, dtype="object")})
+            if isinstance(doc, dict):
+                found: set = set()
+                _paths(doc, "", found)
+                bodies.update(found)
+        yield pd.DataFrame({"path": pd.Series(list(bodies), dtype="object"), "bodies": pd.Series(list(bodies.values()), dtype="int64")})
 
 
 # Ship this module's helpers with the task, so executors need not have the
@@ -84,14 +83,10 @@ def _body_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def body_paths(responses: DataFrame) -> DataFrame:
-    """One row per (response, distinct field path) of bodies that are JSON objects."""
-    bodies = responses.select("response_id", "body").where(F.col("body").isNotNull())
-    return bodies.mapInPandas(_body_paths, "response_id long, path string")
-
-
 def field_inventory(responses: DataFrame) -> DataFrame:
     """Per field path: how many bodies carry it and whether normalization uses it."""
-    counts = body_paths(responses).groupBy("path").agg(F.count(F.lit(1)).alias("bodies"))
+    bodies = responses.select("body").where(F.col("body").isNotNull())
+    parts = bodies.mapInPandas(_count_paths, "path string, bodies long")
+    counts = parts.groupBy("path").agg(F.sum("bodies").alias("bodies"))
     used = F.regexp_replace("path", r"\[\]", "").isin(sorted(USED_PATHS))
     return counts.select("path", "bodies", used.alias("used"))

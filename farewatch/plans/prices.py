@@ -13,7 +13,7 @@ from farewatch.operators.messages import parse_fares
 from farewatch.plans.messages import FARE_ROWS_CTE_SQL
 from farewatch.session import prepare_session, work_path
 from farewatch.sources.price_table import PriceTable, read_prices
-from farewatch.sources.tables import read_table, spread, table_path
+from farewatch.sources.tables import read_table, table_path
 
 SERIES = ["origin", "destination", "departureTime"]
 
@@ -110,21 +110,27 @@ def new_low_alerts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _latest(reduced: DataFrame) -> DataFrame:
-    best = reduced.groupBy(*SERIES).agg(F.max(F.struct("ts", "flightNumber", "amount")).alias("b"))
+def _latest(stored: DataFrame) -> DataFrame:
+    """The latest window's kept price per series.
+
+    One aggregate, combined before its shuffle, picks the latest window and in
+    it the lowest amount, then the lowest flight number.
+    """
+    newest = F.struct((-F.unix_micros("ts")).alias("age"), "amount", "flightNumber", "ts")
+    best = stored.where(F.col("amount").isNotNull()).groupBy(*SERIES).agg(F.min(newest).alias("b"))
     return best.select(*SERIES, "b.ts", "b.flightNumber", "b.amount")
 
 
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The most recent kept price of each route and departure."""
-    return _latest(_reduced_by_series(_stored(spark, folder))).select(
+    return _latest(_stored(spark, folder)).select(
         "origin", "destination", "departureTime", "ts", "flightNumber", "amount"
     )
 
 
 def cheapest_departure_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per route and travel day, the departure with the lowest current price."""
-    latest = _latest(_reduced_by_series(_stored(spark, folder))).where(F.col("departureTime").isNotNull())
+    latest = _latest(_stored(spark, folder)).where(F.col("departureTime").isNotNull())
     best = latest.groupBy("origin", "destination", F.to_date("departureTime").alias("travel_day")).agg(
         F.min(F.struct("amount", "departureTime", "flightNumber")).alias("b")
     )
@@ -218,9 +224,10 @@ def backfill_prices(spark: SparkSession, folder: str) -> DataFrame:
     or strictly lower prices, so a second run appends nothing.
     """
     table = _table(spark, folder, "backfill_prices")
-    messages = spread(read_table(spark, folder, "fare_messages", TOPIC_SCHEMA))
+    messages = read_table(spark, folder, "fare_messages", TOPIC_SCHEMA)
     table.upsert(windowed(parse_fares(messages), "1 minute"))
-    return table.read()
+    table.compact()  # the kept rows too are then partitioned by date
+    return table.raw()
 
 
 # Expected results in DuckDB SQL over the same tables (views named as the

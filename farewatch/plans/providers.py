@@ -13,14 +13,15 @@ from farewatch.operators.fares import cheapest_per_departure
 from farewatch.operators.messages import parse_fares
 from farewatch.operators.profile import field_inventory
 from farewatch.operators.searches import normalized_code, plan_requests
+from farewatch.operators.validate import answer_faults
 from farewatch.session import prepare_session, work_path
 from farewatch.sources.messages import as_records, read_messages, write_messages
-from farewatch.sources.tables import spread, broadcast_if_small, read_table
+from farewatch.sources.tables import read_table
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
     prepare_session(spark)
-    return spread(read_table(spark, folder, "provider_responses", RESPONSE_TABLE_SCHEMA))
+    return read_table(spark, folder, "provider_responses", RESPONSE_TABLE_SCHEMA)
 
 
 def _plans(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,8 +242,7 @@ def unknown_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("response").alias("source"), "code"
     )
     counts = plan_codes.unionByName(response_codes).groupBy("source", "code").agg(F.count(F.lit(1)).alias("occurrences"))
-    # The airport list is a small lookup table; broadcast it under a checked bound.
-    iata = broadcast_if_small(read_table(spark, folder, "airports").select("iata").distinct(), 100_000)
+    iata = read_table(spark, folder, "airports").select("iata").distinct()
     exact = counts.join(iata.withColumnRenamed("iata", "code"), "code", "left_anti")
     known = iata.select(F.col("iata").alias("norm"), F.lit(True).alias("normalized_known"))
     result = exact.join(known, normalized_code(F.col("code")) == F.col("norm"), "left")
@@ -251,6 +251,17 @@ def unknown_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quarantine_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers the collector cannot fully normalize, with the first reason.
+
+    They are written to a quarantine with their bodies, then listed.
+    """
+    out = work_path(spark, "answer_quarantine")
+    faults = answer_faults(_responses(spark, folder), provider="skyfare")
+    faults.select("response_id", "provider", "body", "reason").write.parquet(out)
+    return spark.read.parquet(out).select("response_id", "provider", "reason")
+
+
 def provider_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Every field path seen in answer bodies, bodies carrying it, and use."""
     return field_inventory(_responses(spark, folder))

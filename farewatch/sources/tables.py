@@ -31,38 +31,7 @@ def read_in_stored_order(spark: SparkSession, folder: str, name: str) -> DataFra
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    Meant for lookup tables (such as the airport list): the count is
-    cheap there, and a table that has grown past the bound is joined by key
-    instead of being copied to every task.
-    """
-    from pyspark.sql import functions as F
-
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
-# Inputs up to this size may be spread before CPU-heavy parsing.
-SPREAD_MAX_BYTES = 1 << 30
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy work (JSON parsing) at least one partition per core.
-
-    A small table stored as few large row groups scans as few tasks; when
-    that is fewer than the session's default parallelism and the files hold
-    at most SPREAD_MAX_BYTES, rows are spread round-robin first.  Larger
-    inputs already scan as many tasks and are left unchanged, so at scale
-    this adds no shuffle.
-    """
-    from farewatch.sources.hadoop_fs import total_bytes
-
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    if total_bytes(spark, df.inputFiles()) > SPREAD_MAX_BYTES:
-        return df
-    return df.repartition(cores)
+def read_table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
+    """One named table as a stream, whether it is a file or a folder of files."""
+    # Streams read folders or patterns; this pattern matches the one name.
+    return spark.readStream.schema(schema).parquet(table_path(folder, name)[:-1] + "[t]")

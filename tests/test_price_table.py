@@ -15,7 +15,7 @@ from farewatch.sources.price_table import PriceTable, read_prices
 # Routes, flights and prices below are made up for the test.
 W0 = dt.datetime(2026, 3, 5, 10, 0)
 W1 = dt.datetime(2026, 3, 5, 10, 1)
-DEP = dt.datetime(2026, 7, 1, 10, 0)
+DEP = dt.datetime(2026, 8, 19, 18, 15)
 
 
 def _rows(spark, rows):
@@ -31,7 +31,7 @@ def test_upsert_sequence(spark, scratch, dep):
     table = PriceTable.create(spark, f"{scratch}/prices")
 
     def batch(*rows):
-        return _rows(spark, [(ts, "PMI", "MAD", fn, d, amt) for ts, fn, d, amt in rows])
+        return _rows(spark, [(ts, "QAX", "QCZ", fn, d, amt) for ts, fn, d, amt in rows])
 
     k1 = (W0, dep)
     steps = [
@@ -100,14 +100,14 @@ def test_date_pruned_merge_equals_full(spark, sf001, scratch):
 
 def test_window_edges(spark):
     rows = [
-        (dt.datetime(2026, 3, 5, 10, 0, 0), "PMI", "MAD", "VY 1", DEP, None, 30.0),
-        (dt.datetime(2026, 3, 5, 10, 0, 59), "PMI", "MAD", "VY 1", DEP, None, 20.0),
-        (dt.datetime(2026, 3, 5, 10, 1, 0), "PMI", "MAD", "VY 1", DEP, None, 25.0),
-        (None, "PMI", "MAD", "VY 1", DEP, None, 1.0),
-        (dt.datetime(2026, 3, 5, 10, 1, 30), "PMI", "MAD", "VY 2", None, None, None),
+        (dt.datetime(2026, 3, 5, 10, 0, 0), "QAX", "QCZ", "ZZ 1", DEP, None, 30.0),
+        (dt.datetime(2026, 3, 5, 10, 0, 59), "QAX", "QCZ", "ZZ 1", DEP, None, 20.0),
+        (dt.datetime(2026, 3, 5, 10, 1, 0), "QAX", "QCZ", "ZZ 1", DEP, None, 25.0),
+        (None, "QAX", "QCZ", "ZZ 1", DEP, None, 1.0),
+        (dt.datetime(2026, 3, 5, 10, 1, 30), "QAX", "QCZ", "ZZ 2", None, None, None),
     ]
     got = {(r["ts"], r["flightNumber"]): r["amount"] for r in window_min_fares(spark.createDataFrame(rows, FARE_ROW_SCHEMA)).collect()}
-    assert got == {(W0, "VY 1"): 20.0, (W1, "VY 1"): 25.0, (W1, "VY 2"): None}
+    assert got == {(W0, "ZZ 1"): 20.0, (W1, "ZZ 1"): 25.0, (W1, "ZZ 2"): None}
 
 
 def test_daily_versions_replay_days(spark, sf001, scratch):
@@ -133,12 +133,23 @@ def test_daily_versions_replay_days(spark, sf001, scratch):
 def test_create_refuses_existing_and_reopen_works(spark, scratch):
     root = f"{scratch}/prices"
     table = PriceTable.create(spark, root)
-    table.upsert(_rows(spark, [(W0, "PMI", "MAD", "VY 1", DEP, 10.0)]))
+    table.upsert(_rows(spark, [(W0, "QAX", "QCZ", "ZZ 1", DEP, 10.0)]))
     with pytest.raises(FileExistsError):
         PriceTable.create(spark, root)
     again = PriceTable(spark, root)
-    assert _state(again) == {(W0, DEP): ("VY 1", 10.0)}
+    assert _state(again) == {(W0, DEP): ("ZZ 1", 10.0)}
     # A table that was never created starts empty on its first write.
     fresh = PriceTable(spark, f"{scratch}/fresh")
-    fresh.upsert(_rows(spark, [(W0, "PMI", "MAD", "VY 2", None, 12.0)]))
-    assert _state(fresh) == {(W0, None): ("VY 2", 12.0)}
+    fresh.upsert(_rows(spark, [(W0, "QAX", "QCZ", "ZZ 2", None, 12.0)]))
+    assert _state(fresh) == {(W0, None): ("ZZ 2", 12.0)}
+
+
+def test_replayed_merges_add_no_segment_and_reads_scan_once(spark, sf001, scratch):
+    quotes = window_min_fares(spark.read.parquet(f"{sf001}/fare_quotes.parquet"), "1 minute")
+    table = PriceTable.create(spark, f"{scratch}/prices", [f"{sf001}/stored_prices.parquet"])
+    table.upsert(quotes)
+    before = table.segments()
+    table.upsert(quotes)
+    assert table.segments() == before and len(before) == 2
+    plan = table.raw()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1

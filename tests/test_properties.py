@@ -17,9 +17,9 @@ from farewatch.operators.messages import parse_fares
 from farewatch.operators.prices import merge_lowest
 
 BASE = dt.datetime(2026, 3, 5, 10, 0)
-ROUTES = [("PMI", "MAD"), ("MAD", "PMI")]
-FLIGHTS = ["VY 1", "VY 2", "FR 3"]
-DEPS = [dt.datetime(2026, 7, 1, 10, 0), None]
+ROUTES = [("QAX", "QCZ"), ("QCZ", "QAX")]
+FLIGHTS = ["ZZ 1", "ZZ 2", "ZW 3"]
+DEPS = [dt.datetime(2026, 8, 19, 18, 15), None]
 
 price_row = st.tuples(
     st.integers(0, 3),               # window index
@@ -62,8 +62,8 @@ def _records(spark, fares):
     for i, (sec, fn, amt) in enumerate(fares):
         clock = (BASE + dt.timedelta(seconds=sec)).strftime("%Y-%m-%dT%H:%M:%S.000Z")
         body = (
-            '{"trips":[{"origin":"PMI","destination":"MAD","dates":[{"date_out":"x","flights":[{"fares":[{"amount":%s}],'
-            '"flight_number":"%s","time":["2026-07-01T10:00:00.000Z","2026-07-01T11:00:00.000Z"]}]}]}],"ts":"%s"}'
+            '{"trips":[{"origin":"QAX","destination":"QCZ","dates":[{"date_out":"x","flights":[{"fares":[{"amount":%s}],'
+            '"flight_number":"%s","time":["2026-08-19T18:15:00.000Z","2026-08-19T19:40:00.000Z"]}]}]}],"ts":"%s"}'
         ) % (amt, fn, clock)
         rows.append((i, "t", 0, BASE, None, body.encode()))
     return spark.createDataFrame(rows, TOPIC_SCHEMA)
@@ -118,14 +118,14 @@ flight_obj = st.fixed_dictionaries(
     {},
     optional={
         "fares": st.one_of(st.lists(fare_obj, max_size=3), st.none()),
-        "flight_number": st.sampled_from(["VY 1", "fr 2", "ZQ3", ""]),
-        "time": st.lists(st.sampled_from(["2026-07-01T10:00:00.000Z", "2026-07-01T11:00:00.500Z", "junk"]), max_size=3),
+        "flight_number": st.sampled_from(["ZZ 1", "fr 2", "ZQ3", ""]),
+        "time": st.lists(st.sampled_from(["2026-08-19T18:15:00.000Z", "2026-08-19T19:40:00.500Z", "junk"]), max_size=3),
     },
 )
-date_obj = st.fixed_dictionaries({}, optional={"date_out": st.just("2026-07-01T00:00:00.000"),
+date_obj = st.fixed_dictionaries({}, optional={"date_out": st.just("2026-08-19T00:00:00.000"),
                                                "flights": st.one_of(st.lists(flight_obj, max_size=3), st.none())})
-trip_obj = st.fixed_dictionaries({}, optional={"origin": st.sampled_from(["PMI", "pmi", " MAD"]),
-                                               "destination": st.sampled_from(["BCN", "MAD"]),
+trip_obj = st.fixed_dictionaries({}, optional={"origin": st.sampled_from(["QAX", "pmi", " QCZ"]),
+                                               "destination": st.sampled_from(["QBY", "QCZ"]),
                                                "dates": st.one_of(st.lists(date_obj, max_size=3), st.none())})
 message_obj = st.fixed_dictionaries({}, optional={"trips": st.one_of(st.lists(trip_obj, max_size=3), st.none()),
                                                   "ts": clock_text})
