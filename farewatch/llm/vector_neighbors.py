@@ -4,8 +4,10 @@ Distinct vectors are dealt to overlapping shards around cluster centres. In
 each shard every vector gets a short adjacency list: near neighbours, less those
 that a kept neighbour covers. The lists of all shards are united, and each
 vector then searches its shards greedily from the medoid and its own place; as
-soon as it meets vectors in range it follows all of their links too. Links are
-verified in double precision, and recall is audited against brute force.
+soon as it meets vectors in range it follows all of their links too. Vectors
+that links connect are then dealt to shards together and searched once more,
+which finds the links between members of a group that met in no shard before.
+Links are verified in double precision, and recall is audited against brute force.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from farewatch.llm.shared import components, written
 SHARD_ROWS = 1_000
 MOST_CLUSTERS = 8_192
 #: Candidates and kept links of a vector's adjacency list, and the search's beam.
-CANDIDATES, DEGREE, BEAM = 64, 24, 48
+CANDIDATES, DEGREE, BEAM = 64, 24, 12
 #: A covered neighbour is one that a kept neighbour is this many times nearer to.
 PRUNE = 1.2
 #: Queries searched side by side.
@@ -76,8 +78,18 @@ def pruned_lists(vectors: np.ndarray) -> np.ndarray:
     return lists
 
 
-def range_search(vectors: np.ndarray, lists: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+def both_ways(lists: np.ndarray) -> list[np.ndarray]:
+    """Each vector's list with the vectors that keep it, so that none is out of reach."""
+    a, place = np.nonzero(lists >= 0)
+    b = lists[a, place]
+    pairs = np.unique(np.concatenate([a * len(lists) + b, b * len(lists) + a]))
+    return np.split(pairs % max(1, len(lists)), np.searchsorted(pairs, np.arange(1, len(lists)) * len(lists)))
+
+
+def range_search(vectors: np.ndarray, lists: list[np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
     """All (query, found) places with cosine >= ``least`` that the search reaches."""
+    sizes = np.array([len(near) for near in lists])
+    starts, links = np.cumsum(sizes) - sizes, np.concatenate(lists).astype(np.int64)
     medoid = int((vectors @ vectors.mean(axis=0)).argmax())
     queries, found = [], []
     for begin in range(0, len(vectors), BLOCK):
@@ -99,8 +111,9 @@ def range_search(vectors: np.ndarray, lists: np.ndarray, least: float) -> tuple[
             if not len(q):
                 break
             fresh[q, node] = False
-            q, to = np.repeat(q, lists.shape[1]), lists[node].reshape(-1)
-            pairs = np.unique(q[to >= 0] * len(vectors) + to[to >= 0])
+            count = sizes[node]
+            to = links[np.repeat(starts[node] - np.cumsum(count) + count, count) + np.arange(count.sum())]
+            pairs = np.unique(np.repeat(q, count) * len(vectors) + to)
             q, to = pairs // len(vectors), pairs % len(vectors)
             new = near[q, to] == -np.inf
             q, to = q[new], to[new]
@@ -114,12 +127,8 @@ def range_search(vectors: np.ndarray, lists: np.ndarray, least: float) -> tuple[
     return np.concatenate(queries), np.concatenate(found)
 
 
-def _deal(nodes: DataFrame, clusters: int, overlap: int) -> DataFrame:
-    """Adds ``shards``: the ids of all shards that hold the vector.
-
-    A cluster that outgrows a shard is cut into blocks, and every pair of its
-    blocks is a shard, so that no task holds more and no pair is missed.
-    """
+def _nearest_clusters(nodes: DataFrame, clusters: int, overlap: int) -> DataFrame:
+    """Adds ``clusters``: the ``overlap`` clusters whose centres are nearest."""
     sample = nodes.orderBy(F.xxhash64("node")).limit(20 * clusters).select("unit").toPandas()
     centres = cluster_centres(unit_vectors(sample["unit"]), clusters)
     wide = min(overlap, len(centres))
@@ -129,7 +138,16 @@ def _deal(nodes: DataFrame, clusters: int, overlap: int) -> DataFrame:
             near = unit_vectors(batch) @ centres.T if len(batch) else np.empty((0, len(centres)))
             yield pd.Series(list(np.argpartition(-near, wide - 1, axis=1)[:, :wide]), dtype=object)
 
-    dealt = written(nodes.withColumn("clusters", F.pandas_udf(nearest, "array<long>")("unit")), "dealt-vectors")
+    return nodes.withColumn("clusters", F.pandas_udf(nearest, "array<long>")("unit"))
+
+
+def _deal(clustered: DataFrame) -> DataFrame:
+    """Replaces ``clusters`` by ``shards``: the ids of all shards that hold the vector.
+
+    A cluster that outgrows a shard is cut into blocks, and every pair of its
+    blocks is a shard, so that no task holds more and no pair is missed.
+    """
+    dealt = written(clustered, "dealt-vectors")
     each = dealt.select("node", F.explode("clusters").alias("cluster"))
     sizes = each.groupBy("cluster").agg(F.ceil(F.count("*") / (3 * SHARD_ROWS)).alias("blocks"))
     placed = each.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
@@ -142,21 +160,19 @@ def _deal(nodes: DataFrame, clusters: int, overlap: int) -> DataFrame:
 
 
 def _build(shard: pd.DataFrame) -> pd.DataFrame:
-    lists, nodes = pruned_lists(unit_vectors(shard["unit"])), shard["node"].to_numpy()
-    return pd.DataFrame({"node": nodes, "near": [nodes[row[row >= 0]] for row in lists]})
+    lists, nodes = both_ways(pruned_lists(unit_vectors(shard["unit"]))), shard["node"].to_numpy()
+    return pd.DataFrame({"node": nodes, "near": [nodes[near] for near in lists]})
 
 
 def _search(least: float):
     def search(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("node", ignore_index=True)
         nodes, copies = shard["node"].to_numpy(), shard["copies"].to_numpy()
-        width = max(1, max(len(near) for near in shard["near"]))
-        lists = np.full((len(nodes), width), -1)
-        for row, near in enumerate(shard["near"]):
+        lists = []
+        for near in shard["near"]:
             # United lists also name vectors of other shards.
             place = np.minimum(np.searchsorted(nodes, near), len(nodes) - 1)
-            place = place[nodes[place] == near]
-            lists[row, : len(place)] = place
+            lists.append(place[nodes[place] == near])
         a, b = range_search(unit_vectors(shard["unit"]), lists, least)
         # Either end may have found a link; it counts for both, once.
         pairs = np.unique(np.concatenate([a * len(nodes) + b, b * len(nodes) + a]))
@@ -181,6 +197,17 @@ def _search(least: float):
     return search
 
 
+def _find_links(clustered: DataFrame, least: float) -> DataFrame:
+    """Build, unite and search the shards' graphs: (node, links, root) per shard and vector."""
+    members = written(_deal(clustered), "shard-members")
+    sharded = members.select("*", F.explode("shards").alias("shard"))
+    lists = sharded.select("node", "unit", "shard").groupBy("shard").applyInPandas(_build, "node long, near array<long>")
+    united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    searched = sharded.join(written(united, "adjacency"), "node").select("node", "unit", "copies", "shard", "shards", "near")
+    found = searched.groupBy("shard").applyInPandas(_search(least), "node long, links long, root long")
+    return written(found, "vector-links")
+
+
 def _audit(nodes: DataFrame, links: DataFrame, least: float) -> float:
     """Share of the links of AUDITED vectors, found by brute force, that are in ``links``."""
     chosen = nodes.orderBy(F.xxhash64("node", F.lit(1))).limit(AUDITED).select("node", "unit").toPandas()
@@ -193,7 +220,7 @@ def _audit(nodes: DataFrame, links: DataFrame, least: float) -> float:
                 yield pd.DataFrame({"node": chosen["node"], "true": linked.astype(np.int64)})
 
     true = nodes.select("unit", "copies").mapInPandas(count, "node long, true long").groupBy("node").agg(F.sum("true").alias("true"))
-    found = true.join(links, "node").join(nodes.select("node", "copies"), "node")
+    found = true.join(links, "node", "left").join(nodes.select("node", "copies"), "node")
     # Brute force also counts the vector itself and its copies.
     total = found.agg(F.sum("links").alias("found"), F.sum(F.col("true") - F.col("copies")).alias("true")).first()
     return total.found / total.true if total.true else 1.0
@@ -205,7 +232,7 @@ def near_vectors(
     vector: str = "embedding",
     min_cosine: float = 0.9,
     min_recall: float = 0.95,
-    overlap: int = 2,
+    overlap: int = 3,
 ) -> DataFrame:
     """One row per row of ``vectors``: key, ``n_links``, ``component_id``, ``recall``.
 
@@ -232,21 +259,20 @@ def near_vectors(
         return alone.withColumn("recall", F.lit(1.0)).withColumnRenamed("key", key)
     clusters = min(MOST_CLUSTERS, -(-distinct // SHARD_ROWS))
     while True:
-        members = written(_deal(nodes, clusters, overlap), "shard-members")
-        sharded = members.select("*", F.explode("shards").alias("shard"))
-        lists = sharded.select("node", "unit", "shard").groupBy("shard").applyInPandas(_build, "node long, near array<long>")
-        united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-        searched = sharded.join(written(united, "adjacency"), "node").select("node", "unit", "copies", "shard", "shards", "near")
-        found = written(searched.groupBy("shard").applyInPandas(_search(min_cosine), "node long, links long, root long"), "vector-links")
+        first = _find_links(_nearest_clusters(nodes, clusters, overlap), min_cosine)
+        groups = written(components(first.select(F.col("node").alias("a"), F.col("root").alias("b"))), "vector-groups")
+        together = F.array(F.pmod(F.xxhash64("root"), F.lit(-(-groups.count() // SHARD_ROWS) or 1)))
+        found = _find_links(nodes.join(groups, "node").withColumn("clusters", together).drop("root"), min_cosine)
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         recall = _audit(nodes, links, min_cosine)
         if recall >= min_recall or overlap >= clusters:
             break
         overlap *= 2
-    roots = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    edges = first.unionByName(found)
+    roots = components(edges.select(F.col("node").alias("a"), F.col("root").alias("b")))
     labelled = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = labelled.join(smallest, "root").join(links, "node")
-    groups = groups.select("unit", (F.col("links") + F.col("copies") - 1).alias("n_links"), "component_id")
+    groups = labelled.join(smallest, "root").join(links, "node", "left")
+    groups = groups.select("unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
     linked = rows.where("unit is not null").join(groups, "unit").select("key", "n_links", "component_id")
     return linked.unionByName(alone).withColumn("recall", F.lit(recall)).withColumnRenamed("key", key)
