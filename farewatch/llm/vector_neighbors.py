@@ -65,7 +65,8 @@ def pruned_lists(vectors: np.ndarray) -> np.ndarray:
         order = np.argsort(-np.take_along_axis(near, candidates, axis=1), axis=1, kind="stable")
         candidates = np.take_along_axis(candidates, order, axis=1)
         distance = 1 - np.take_along_axis(near, candidates, axis=1)
-        between = 1 - np.einsum("bid,bjd->bij", vectors[candidates], vectors[candidates])
+        around = vectors[candidates]
+        between = 1 - around @ around.transpose(0, 2, 1)
         left = np.ones(candidates.shape, bool)
         for place in range(DEGREE):
             rows = np.flatnonzero(left.any(axis=1))
@@ -98,25 +99,20 @@ def range_search(vectors: np.ndarray, lists: list[np.ndarray], least: float) ->
         near[:, medoid] = vectors[own] @ vectors[medoid]
         near[np.arange(len(own)), own] = 1.0
         fresh = near > -np.inf
-        while True:
-            # Every unexpanded vector in range, and the best one within the beam.
-            open_near = np.where(fresh, near, -np.inf)
-            best = open_near.argmax(axis=1)
-            rank = min(BEAM, near.shape[1])
-            edge = -np.partition(-near, rank - 1, axis=1)[:, rank - 1]
-            expand = open_near >= least
-            rows = np.flatnonzero((open_near.max(axis=1) >= edge) & fresh.any(axis=1))
-            expand[rows, best[rows]] = True
-            q, node = np.nonzero(expand)
-            if not len(q):
-                break
+        active, rank = np.arange(len(own)), min(BEAM, len(vectors))
+        while len(active):
+            # Every unexpanded vector in range or within the beam.
+            edge = -np.partition(-near[active], rank - 1, axis=1)[:, rank - 1 : rank]
+            q, node = np.nonzero(fresh[active] & (near[active] >= np.minimum(edge, least)))
+            q = active[q]
+            active = np.unique(q)
             fresh[q, node] = False
             count = sizes[node]
             to = links[np.repeat(starts[node] - np.cumsum(count) + count, count) + np.arange(count.sum())]
-            pairs = np.unique(np.repeat(q, count) * len(vectors) + to)
-            q, to = pairs // len(vectors), pairs % len(vectors)
+            q = np.repeat(q, count)
             new = near[q, to] == -np.inf
-            q, to = q[new], to[new]
+            pairs = np.unique(q[new] * len(vectors) + to[new])
+            q, to = pairs // len(vectors), pairs % len(vectors)
             for part in range(0, len(q), 100_000):
                 a, b = q[part : part + 100_000], to[part : part + 100_000]
                 near[a, b] = np.einsum("nd,nd->n", vectors[own[a]], vectors[b])
