@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from farewatch.session import work_path
 
+#: Parts in which the rows of one class are ranked before they are ranked together.
+SAMPLE_PARTS = 64
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the session's shared checkpoint folder and read it back.
@@ -25,15 +28,13 @@ def bounded_sample(rows: DataFrame, key: str, per_class: int, by: str) -> DataFr
     Returns distinct (key, by) rows. The choice depends on the keys alone, so
     repeated runs fit the same model.
     """
-    order = Window.partitionBy(by).orderBy(F.xxhash64(key), F.col(key))
-    return (
-        rows.select(key, by)
-        .dropna()
-        .dropDuplicates([key])
-        .withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= per_class)
-        .drop("_rank")
-    )
+    distinct = rows.select(key, by).dropna().dropDuplicates([key])
+    # First within parts of each value, so that no task ranks all rows of a frequent one.
+    parts = distinct.withColumn("_part", F.pmod(F.xxhash64(key, F.lit(1)), F.lit(SAMPLE_PARTS)))
+    for groups in ([by, "_part"], [by]):
+        order = Window.partitionBy(*groups).orderBy(F.xxhash64(key), F.col(key))
+        parts = parts.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_class).drop("_rank")
+    return parts.drop("_part")
 
 
 def components(edges: DataFrame) -> DataFrame:
