@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from farewatch.session import work_path
 
-#: Parts in which the rows of one class are ranked before they are ranked together.
-SAMPLE_PARTS = 64
-
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the session's shared checkpoint folder and read it back.
@@ -23,18 +20,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, key: str, per_class: int, by: str) -> DataFrame:
-    """At most ``per_class`` keys of each value of ``by``, picked by key hash.
+    """At most ``per_class`` keys of each value of ``by``, those with the lowest hashes.
 
     Returns distinct (key, by) rows. The choice depends on the keys alone, so
-    repeated runs fit the same model.
+    repeated runs fit the same model. ``by`` must have few values.
     """
     distinct = rows.select(key, by).dropna().dropDuplicates([key])
-    # First within parts of each value, so that no task ranks all rows of a frequent one.
-    parts = distinct.withColumn("_part", F.pmod(F.xxhash64(key, F.lit(1)), F.lit(SAMPLE_PARTS)))
-    for groups in ([by, "_part"], [by]):
-        order = Window.partitionBy(*groups).orderBy(F.xxhash64(key), F.col(key))
-        parts = parts.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_class).drop("_rank")
-    return parts.drop("_part")
+    place = F.xxhash64(key)
+    low = F.lit(False)
+    for value, n in distinct.groupBy(by).count().collect():
+        # About four times the keys needed are ranked, however many the class has.
+        highest = min((1 << 64) - 1, (1 << 64) * 4 * per_class // n) - (1 << 63)
+        low = low | ((F.col(by) == value) & (place <= highest))
+    order = Window.partitionBy(by).orderBy(place, F.col(key))
+    return distinct.where(low).withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_class).drop("_rank")
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from farewatch.llm import language_id, quality
+from farewatch.llm.shared import bounded_sample
 from tests.conftest import spark
 
 RNG = random.Random(4)
@@ -66,3 +68,13 @@ def test_forward_backward_matches_enumeration():
         if n:
             np.testing.assert_allclose(got[begin : begin + n], total / total.sum(axis=1, keepdims=True))
         begin += n
+
+
+def test_bounded_sample_takes_the_lowest_hashes_of_each_class(spark):
+    rows = spark.range(6_000).select(F.col("id").alias("key"), F.when(F.col("id") % 20 > 0, "common").otherwise("rare").alias("kind"))
+    odd = spark.createDataFrame([(None, "rare"), (7, None), (8, "common"), (9_999, "single")], "key long, kind string")
+    got = {tuple(r) for r in bounded_sample(rows.unionByName(odd), "key", 100, "kind").collect()}
+    hashed = sorted((h, key, kind) for key, kind, h in rows.withColumn("h", F.xxhash64("key")).collect())
+    want = {row[1:] for kind in ("common", "rare") for row in [r for r in hashed if r[2] == kind][:100]}
+    assert got == want | {(9_999, "single")}
+    assert bounded_sample(rows.limit(0), "key", 100, "kind").isEmpty()
