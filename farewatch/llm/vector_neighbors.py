@@ -7,7 +7,9 @@ vector then searches its shards greedily from the medoid and its own place; as
 soon as it meets vectors in range it follows all of their links too. Vectors
 that links connect are then dealt to shards together and searched once more,
 which finds the links between members of a group that met in no shard before.
-Links are verified in double precision, and recall is audited against brute force.
+Two vectors without other links meet only in a cluster that both are dealt to, so
+the more clusters there are, the more of them each vector joins. Links are
+verified in double precision, and recall is audited against brute force.
 """
 
 from __future__ import annotations
@@ -30,8 +32,10 @@ CANDIDATES, DEGREE, BEAM = 64, 24, 12
 PRUNE = 1.2
 #: Queries searched side by side.
 BLOCK = 256
-#: Vectors whose links are compared with brute force.
-AUDITED = 200
+#: Vectors compared with brute force at first and at most, and how many of them should have links.
+AUDITED, MOST_AUDITED, AUDITED_LINKED = 400, 6_400, 100
+#: Pairs made up to see how many clusters a vector must join.
+TRIAL_PAIRS = 1_000
 
 
 def unit_vectors(column: pd.Series) -> np.ndarray:
@@ -123,10 +127,27 @@ def range_search(vectors: np.ndarray, lists: list[np.ndarray], least: float) ->
     return np.concatenate(queries), np.concatenate(found)
 
 
-def _nearest_clusters(nodes: DataFrame, clusters: int, overlap: int) -> DataFrame:
+def clusters_to_join(sample: np.ndarray, centres: np.ndarray, least: float, share: float, seed: int = 5) -> int:
+    """Nearest clusters each vector must join for ``share`` of the pairs at cosine ``least`` to meet.
+
+    The pairs are sampled vectors and partners turned away from them in random
+    directions, spread as the sample is.
+    """
+    rng = np.random.default_rng(seed)
+    sample = sample[rng.permutation(len(sample))[:TRIAL_PAIRS]]
+    away = rng.normal(size=(len(sample), len(sample))) @ sample
+    away -= np.einsum("nd,nd->n", away, sample)[:, None] * sample
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-9)
+    partners = least * sample + np.sqrt(max(0.0, 1 - least**2)) * away
+    needed = []
+    for part in np.array_split(np.arange(len(sample)), len(sample) // BLOCK + 1):
+        ranks = [np.argsort(np.argsort(-ends[part] @ centres.T, axis=1), axis=1) for ends in (sample, partners)]
+        needed.append(np.maximum(*ranks).min(axis=1) + 1)
+    return int(np.quantile(np.concatenate(needed), share, method="inverted_cdf"))
+
+
+def _nearest_clusters(nodes: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
     """Adds ``clusters``: the ``overlap`` clusters whose centres are nearest."""
-    sample = nodes.orderBy(F.xxhash64("node")).limit(20 * clusters).select("unit").toPandas()
-    centres = cluster_centres(unit_vectors(sample["unit"]), clusters)
     wide = min(overlap, len(centres))
 
     def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -204,22 +225,41 @@ def _find_links(clustered: DataFrame, least: float) -> DataFrame:
     return written(found, "vector-links")
 
 
-def _audit(nodes: DataFrame, links: DataFrame, least: float) -> float:
-    """Share of the links of AUDITED vectors, found by brute force, that are in ``links``."""
-    chosen = nodes.orderBy(F.xxhash64("node", F.lit(1))).limit(AUDITED).select("node", "unit").toPandas()
-    queries = unit_vectors(chosen["unit"])
+def _true_links(nodes: DataFrame, least: float) -> DataFrame:
+    """Links to other nodes, found by brute force, of audited vectors that have any: (node, true).
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                linked = (queries @ unit_vectors(batch["unit"]).T >= least) @ batch["copies"].to_numpy()
-                yield pd.DataFrame({"node": chosen["node"], "true": linked.astype(np.int64)})
-
-    true = nodes.select("unit", "copies").mapInPandas(count, "node long, true long").groupBy("node").agg(F.sum("true").alias("true"))
-    found = true.join(links, "node", "left").join(nodes.select("node", "copies"), "node")
-    # Brute force also counts the vector itself and its copies.
-    total = found.agg(F.sum("links").alias("found"), F.sum(F.col("true") - F.col("copies")).alias("true")).first()
-    return total.found / total.true if total.true else 1.0
+    Blocks of vectors are added until AUDITED_LINKED of them have links.
+    """
+    chosen = nodes.orderBy(F.xxhash64("node", F.lit(1))).limit(MOST_AUDITED).select("node", "unit", "copies").toPandas()
+    linked: list[tuple[int, int]] = []
+    begin, end = 0, AUDITED
+    while begin < len(chosen) and len(linked) < AUDITED_LINKED:
+        block = chosen.iloc[begin:end]
+        ids, queries = block["node"].to_numpy(), unit_vectors(block["unit"])
+
+        def count(batches: Iterator[pd.DataFrame], ids=ids, queries=queries) -> Iterator[pd.DataFrame]:
+            total = np.zeros(len(ids), np.int64)
+            for batch in batches:
+                if len(batch):
+                    units, copies = unit_vectors(batch["unit"]), batch["copies"].to_numpy()
+                    for part in range(0, len(ids), BLOCK):
+                        total[part : part + BLOCK] += (queries[part : part + BLOCK] @ units.T >= least) @ copies
+            yield pd.DataFrame({"node": ids, "true": total})
+
+        counted = nodes.select("unit", "copies").mapInPandas(count, "node long, true long").groupBy("node").agg(F.sum("true").alias("true"))
+        # Brute force also counts the vector itself and its copies.
+        own = dict(zip(ids.tolist(), block["copies"].tolist()))
+        linked += [(r.node, r.true - own[r.node]) for r in counted.collect() if r.true > own[r.node]]
+        begin, end = end, 4 * end
+    return nodes.sparkSession.createDataFrame(linked, "node long, true long")
+
+
+def _recall(true: DataFrame, links: DataFrame) -> float | None:
+    """Mean share of an audited vector's ``true`` links that are in ``links``; None if there are none.
+
+    Each vector counts the same, so a large group does not hide missing pairs.
+    """
+    return true.join(links, "node", "left").agg(F.avg(F.coalesce("links", F.lit(0)) / F.col("true"))).first()[0]
 
 
 def near_vectors(
@@ -234,7 +274,9 @@ def near_vectors(
 
     ``n_links`` counts the other rows whose cosine is at least ``min_cosine``,
     ``component_id`` is the smallest key that links reach, and ``recall`` the
-    audited share of links found. Shards overlap more until ``min_recall`` is met.
+    share of its links that an audited vector has on average, null if no audited
+    vector has any. Each vector joins at least ``overlap`` clusters, and more
+    until ``min_recall`` is met.
     Equal vectors are one node of the graph. Vectors that are null, zero, hold
     null or non-finite components, or differ in length from most link with
     nothing. Other columns are not read.
@@ -252,16 +294,21 @@ def near_vectors(
     nodes = written(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
     distinct = nodes.count()
     if not distinct:
-        return alone.withColumn("recall", F.lit(1.0)).withColumnRenamed("key", key)
+        return alone.withColumn("recall", F.lit(None).cast("double")).withColumnRenamed("key", key)
     clusters = min(MOST_CLUSTERS, -(-distinct // SHARD_ROWS))
+    sample = unit_vectors(nodes.orderBy(F.xxhash64("node")).limit(20 * clusters).select("unit").toPandas()["unit"])
+    centres = cluster_centres(sample, clusters)
+    # Half of the links that may be missing are left to the search within shards.
+    overlap = max(overlap, clusters_to_join(sample, centres, min_cosine, (1 + min_recall) / 2))
+    true = _true_links(nodes, min_cosine)
     while True:
-        first = _find_links(_nearest_clusters(nodes, clusters, overlap), min_cosine)
+        first = _find_links(_nearest_clusters(nodes, centres, overlap), min_cosine)
         groups = written(components(first.select(F.col("node").alias("a"), F.col("root").alias("b"))), "vector-groups")
         together = F.array(F.pmod(F.xxhash64("root"), F.lit(-(-groups.count() // SHARD_ROWS) or 1)))
         found = _find_links(nodes.join(groups, "node").withColumn("clusters", together).drop("root"), min_cosine)
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        recall = _audit(nodes, links, min_cosine)
-        if recall >= min_recall or overlap >= clusters:
+        recall = _recall(true, links)
+        if recall is None or recall >= min_recall or overlap >= clusters:
             break
         overlap *= 2
     edges = first.unionByName(found)
@@ -271,4 +318,4 @@ def near_vectors(
     groups = labelled.join(smallest, "root").join(links, "node", "left")
     groups = groups.select("unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
     linked = rows.where("unit is not null").join(groups, "unit").select("key", "n_links", "component_id")
-    return linked.unionByName(alone).withColumn("recall", F.lit(recall)).withColumnRenamed("key", key)
+    return linked.unionByName(alone).withColumn("recall", F.lit(recall).cast("double")).withColumnRenamed("key", key)
