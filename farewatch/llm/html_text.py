@@ -2,15 +2,14 @@
 
 The page is read as a sequence of lines, one per block of text. Each line's
 ratio of text to tags is smoothed with a Gaussian over its neighbours, and lines
-above a threshold form the content clusters. The cluster with the most text
-picks the element that holds the article; its lines are the result, short ones
-such as headings included. Elements that are never content (menus, forms,
+above a threshold form the content clusters. The article is what the page's
+article elements hold or, without any, the smallest division around all content
+clusters; all its lines are the result, short ones such as headings included. Elements that are never content (menus, forms,
 adverts, comments and the like) are left out as they stream by.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -60,7 +59,7 @@ class LineReader(HTMLParser):
         self.open: list[tuple[str, bool, int]] = []  # tag, left out, nearest article or division
         self.lines: list[Line] = [Line(0)]
         self.articles: set[int] = set()
-        self.holders = 0
+        self.parents = [0]  # of each article or division; 0 is the page
 
     def handle_starttag(self, tag, attrs):
         if tag in SELF_CLOSING and self.open and self.open[-1][0] == tag:
@@ -71,9 +70,9 @@ class LineReader(HTMLParser):
         if not left_out:
             named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().replace("_", "-").replace("-", " ").split()}
             left_out = tag in LEFT_OUT or (tag == "header" and not in_article) or (tag not in ("html", "body") and bool(named & LEFT_OUT_NAMES))
-        if tag in ARTICLES or (tag in ("div", "section", "td") and not in_article):
-            self.holders += 1
-            holder = self.holders
+        if not in_article and (tag in ARTICLES or tag in ("div", "section", "td")):
+            self.parents.append(holder)
+            holder = len(self.parents) - 1
             if tag in ARTICLES:
                 self.articles.add(holder)
         if tag not in VOID:
@@ -106,6 +105,21 @@ def content_lines(ratios: np.ndarray, width: float = 1.0) -> np.ndarray:
     return smooth >= min(smooth.std(), smooth.max() / 2)
 
 
+def around(holders: set[int], parents: list[int]) -> set[int]:
+    """The smallest holder around all of ``holders``, and every holder within it."""
+    left = set(holders)
+    while len(left) > 1:
+        # A holder's number is higher than its parent's.
+        last = max(left)
+        left.remove(last)
+        left.add(parents[last])
+    inside = left
+    for holder in range(1, len(parents)):
+        if parents[holder] in inside:
+            inside.add(holder)
+    return inside
+
+
 def main_text(html: str | None) -> str:
     """The article's text: white space as single spaces, blocks in page order."""
     reader = LineReader()
@@ -115,12 +129,10 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     content = content_lines(np.array([len(text) / line.tags for line, text in lines]))
-    weight: Counter = Counter()
-    for (line, text), chosen in zip(lines, content):
-        weight[line.holder] += len(text) * bool(chosen)
-    articles = {h: n for h, n in weight.items() if h in reader.articles}
-    holder = max(articles or weight, key=lambda h: (weight[h], -h))
-    return " ".join(text for line, text in lines if line.holder == holder)
+    holders = {line.holder for (line, _), chosen in zip(lines, content) if chosen}
+    articles = reader.articles & {line.holder for line, _ in lines}
+    kept = (articles & holders or articles) or around(holders, reader.parents)
+    return " ".join(text for line, text in lines if line.holder in kept)
 
 
 def extract_text(pages: DataFrame, html: str = "html", to: str = "text") -> DataFrame:
