@@ -5,7 +5,8 @@ ratio of text to tags is smoothed with a Gaussian over its neighbours, and lines
 above a threshold form the content clusters. The article is what the page's
 article elements hold or, without any, the smallest division around all content
 clusters; all its lines are the result, short ones such as headings included. Elements that are never content (menus, forms,
-adverts, comments and the like) are left out as they stream by.
+adverts, comments and the like) are left out: by their tag as they stream by, by
+their name unless they hold most of the article elements' or the page's text.
 """
 
 from __future__ import annotations
@@ -30,12 +31,20 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 LEFT_OUT = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split()
 )
-#: Words in an element's class, id or role that say the same.
+#: Whole classes, ids and roles (with hyphens for underscores) that say the same.
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer "
-    "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar "
-    "social sponsor sponsored subscribe toolbar widget".split()
+    "menu modal nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar social sponsor "
+    "sponsored subscribe toolbar widget "
+    "ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper alert-box banner-ad breadcrumb-nav comment-body comment-form "
+    "comment-list comments-area comments-section contentinfo cookie-banner cookie-bar cookie-consent cookie-notice footer-nav "
+    "main-menu main-nav main-navigation nav-bar nav-links nav-menu newsletter-signup page-footer post-navigation promo-box "
+    "related-articles related-links related-posts share-bar share-buttons share-links side-bar sidebar-left sidebar-right "
+    "site-footer site-menu site-nav site-navigation social-icons social-links social-media social-share sponsored-content "
+    "sponsored-links subscribe-form top-nav widget-area".split()
 )
+#: Names of page headers; inside an article they hold its title.
+HEADER_NAMES = frozenset("header masthead site-header".split())
 #: Elements that hold an article as a whole.
 ARTICLES = frozenset(("article", "main"))
 #: Open elements that a new one of the same kind closes.
@@ -47,7 +56,7 @@ class Line:
     """One block of text: its pieces, its tags and the elements it lies in."""
 
     holder: int
-    text: list[str] = field(default_factory=list)
+    text: list[tuple[int, str]] = field(default_factory=list)  # named element, piece
     tags: int = 1
 
 
@@ -56,27 +65,31 @@ class LineReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, left out, nearest article or division
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, left out, nearest article or division, named element
         self.lines: list[Line] = [Line(0)]
         self.articles: set[int] = set()
         self.parents = [0]  # of each article or division; 0 is the page
+        self.named = [0]  # the same of each element with a name that is left out
 
     def handle_starttag(self, tag, attrs):
         if tag in SELF_CLOSING and self.open and self.open[-1][0] == tag:
             self.open.pop()
-        above = self.open[-1] if self.open else ("", False, 0)
-        left_out, holder = above[1], above[2]
+        above = self.open[-1] if self.open else ("", False, 0, 0)
+        _, left_out, holder, name = above
         in_article = holder in self.articles
         if not left_out:
-            named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().replace("_", "-").replace("-", " ").split()}
-            left_out = tag in LEFT_OUT or (tag == "header" and not in_article) or (tag not in ("html", "body") and bool(named & LEFT_OUT_NAMES))
+            left_out = tag in LEFT_OUT or (tag == "header" and not in_article)
+            names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().replace("_", "-").split()}
+            if tag not in ("html", "body") and names & (LEFT_OUT_NAMES if in_article else LEFT_OUT_NAMES | HEADER_NAMES):
+                self.named.append(name)
+                name = len(self.named) - 1
         if not in_article and (tag in ARTICLES or tag in ("div", "section", "td")):
             self.parents.append(holder)
             holder = len(self.parents) - 1
             if tag in ARTICLES:
                 self.articles.add(holder)
         if tag not in VOID:
-            self.open.append((tag, left_out, holder))
+            self.open.append((tag, left_out, holder, name))
         self._mark(tag, holder)
 
     def handle_endtag(self, tag):
@@ -87,7 +100,25 @@ class LineReader(HTMLParser):
 
     def handle_data(self, data):
         if not (self.open and self.open[-1][1]):
-            self.lines[-1].text.append(data)
+            self.lines[-1].text.append((self.open[-1][3] if self.open else 0, data))
+
+    def kept_names(self) -> set[int]:
+        """Named elements that hold most of the text of the article elements, or of the page, and 0."""
+        page, articles = [0] * len(self.named), [0] * len(self.named)
+        for line in self.lines:
+            for name, piece in line.text:
+                size = len(piece) - piece.count(" ")
+                page[name] += size
+                articles[name] += size * (line.holder in self.articles)
+        for name in range(len(self.named) - 1, 0, -1):
+            page[self.named[name]] += page[name]
+            articles[self.named[name]] += articles[name]
+        sizes = articles if articles[0] else page
+        kept = {0}
+        for name in range(1, len(self.named)):
+            if self.named[name] in kept and 2 * sizes[name] > sizes[0]:
+                kept.add(name)
+        return kept
 
     def _mark(self, tag: str, holder: int) -> None:
         if tag in BLOCKS:
@@ -125,7 +156,8 @@ def main_text(html: str | None) -> str:
     reader = LineReader()
     reader.feed(html or "")
     reader.close()
-    lines = [(line, text) for line in reader.lines if (text := " ".join("".join(line.text).split()))]
+    names = reader.kept_names()
+    lines = [(line, text) for line in reader.lines if (text := " ".join("".join(piece for name, piece in line.text if name in names).split()))]
     if not lines:
         return ""
     content = content_lines(np.array([len(text) / line.tags for line, text in lines]))
