@@ -157,20 +157,40 @@ class LanguageModel:
                 yield self.languages[best], float(np.clip(total[best] / total[-1], 0, 1))
 
 
-def mixed_sequences(texts: list[str], labels: list[int], words: int, seed: int) -> tuple[list[list[str]], np.ndarray]:
+def word_shares(sizes: dict[int, int], most_words: int) -> dict[int, int]:
+    """``most_words`` dealt evenly to the languages; what small ones leave goes to the others."""
+    shares = {}
+    for place, label in enumerate(sorted(sizes, key=sizes.get)):
+        shares[label] = min(sizes[label], most_words // (len(sizes) - place))
+        most_words -= shares[label]
+    return shares
+
+
+def mixed_sequences(texts: list[str], labels: list[int], words: int, most_words: int, seed: int) -> tuple[list[list[str]], np.ndarray]:
     """Training sequences of ``words`` words that switch between the texts' languages.
 
     Runs of 5 to 25 words are taken from the texts in turn and set side by side
-    in random order, which shows the model how languages follow each other.
+    in random order, which shows the model how languages follow each other. Of a
+    language with more words than its share of ``most_words``, every text gives one
+    run, then every text a second one, and so on.
     """
     rng = np.random.default_rng(seed)
-    runs = []
+    runs, sizes = [], Counter()
     for text, label in zip(texts, labels):
-        own, start = words_of(text), 0
+        own, start, cuts = words_of(text), 0, []
         while start < len(own):
             size = int(rng.integers(5, 26))
-            runs.append((own[start : start + size], label))
+            cuts.append(own[start : start + size])
             start += size
+        sizes[label] += len(own)
+        runs += [(turn, cut, label) for turn, cut in zip(rng.permutation(len(cuts)).tolist(), cuts)]
+    rng.shuffle(runs)
+    left, chosen = word_shares(sizes, most_words), []
+    for _, cut, label in sorted(runs, key=lambda run: run[0]):
+        if left[label] > 0:
+            chosen.append((cut[: left[label]], label))
+            left[label] -= len(cut)
+    runs = chosen
     rng.shuffle(runs)
     flat = [w for run, _ in runs for w in run]
     flat_labels = np.array([label for run, label in runs for _ in run], np.int64)
@@ -187,11 +207,10 @@ def fit(
     most_words: int = 150_000,
     seed: int = 11,
 ) -> LanguageModel:
-    """Maximum-likelihood training on texts of known language."""
+    """Maximum-likelihood training on at most ``most_words`` words of texts of known language."""
     names = sorted(set(languages))
     model = LanguageModel(names, {}, np.zeros((0, len(names))), np.zeros((len(names), len(names))))
-    sequences, labels = mixed_sequences(texts, [names.index(x) for x in languages], sequence_words, seed)
-    sequences, labels = sequences[: most_words // sequence_words], labels[: most_words // sequence_words]
+    sequences, labels = mixed_sequences(texts, [names.index(x) for x in languages], sequence_words, most_words, seed)
     if not sequences:
         return model
     # Laid out step by step: the first words of all sequences, the second, ...
@@ -227,6 +246,8 @@ def train(
 ) -> LanguageModel:
     """Fit on at most ``per_language`` documents of each language.
 
+    Of their words, 150,000 at most are used (``most_words`` of ``fit``), dealt evenly
+    to the languages and spread over each one's documents.
     Only their whole texts reach the driver; rows with a null key, text or
     language are not used.
     """

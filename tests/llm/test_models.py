@@ -78,3 +78,9 @@ def test_bounded_sample_takes_the_lowest_hashes_of_each_class(spark):
     want = {row[1:] for kind in ("common", "rare") for row in [r for r in hashed if r[2] == kind][:100]}
     assert got == want | {(9_999, "single")}
     assert bounded_sample(rows.limit(0), "key", 100, "kind").isEmpty()
+
+
+def test_a_long_text_leaves_words_to_other_languages():
+    texts = ["uno dos " * 50_000, "eins zwei " * 50, "one two " * 50]
+    model = language_id.fit(texts, ["es", "de", "en"], most_words=300)
+    assert [language for language, _ in model.label_texts(["dos uno", "zwei eins", "two one"])] == ["es", "de", "en"]
