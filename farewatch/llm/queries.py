@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from farewatch.llm import (
     chat_format,
     decontamination,
+    hard_negatives,
     html_text,
     language_id,
     packing,
     quality,
     secrets,
     simhash,
+    token_alignment,
+    token_counts,
     url_rules,
     vector_neighbors,
 )
@@ -137,3 +140,27 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, with a digest of their groups."""
+    found = token_alignment.align_tokens(read_table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for a context of 4,096."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return token_counts.with_token_counts(docs, most_tokens=4096).drop("text")
+
+
+def vector_hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every 50th row, by inner products of components in steps of 1/256.
+
+    Rows with a null or non-finite component take no part.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    whole = vectors.where(finite).select("vec_id", "label", steps.alias("vector"))
+    return hard_negatives.mine_hard_negatives(whole, F.col("vec_id") % 50 == 0)
