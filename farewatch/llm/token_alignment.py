@@ -150,12 +150,11 @@ class Aligner:
         aligned = []
         for part in text_parts(text or ""):
             data = b" " + part.encode()
-            ids = (
-                self.first.encode_to_numpy(" " + part, disallowed_special=()).astype(np.int64),
-                self.second.encode(part, return_type="numpy").astype(np.int64),
-            )
-            if any(b"".join(map(side.__getitem__, row.tolist())) != data for side, row in zip(self.tokens, ids)):
+            pieces = self.second.encode(part)
+            # A merges the text's own bytes, so only B can fail to give them back.
+            if b"".join(map(self.tokens[1].__getitem__, pieces)) != data:
                 return []
+            ids = np.array(self.first.encode_ordinary(" " + part)), np.array(pieces)
             ends = [length[row].cumsum() for length, row in zip(self.lengths, ids)]
             closed = np.zeros((2, len(data) + 1), bool)
             closed[0, ends[0]] = closed[1, ends[1]] = True
