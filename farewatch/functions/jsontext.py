@@ -17,10 +17,18 @@ def json_object(text: Column, schema: T.StructType) -> Column:
     followed by anything else. Fields of another type than ``schema`` says
     are null.
     """
-    # Set into an array before an empty object, the text must add one element.
-    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(",{}]")))
-    items = F.from_json(wrapped, T.ArrayType(schema), {**JSON_OPTIONS, "allowSingleQuotes": "false"})
-    return F.transform(F.array(items), lambda found: F.when(F.size(found) == 2, found[0]))[0]
+    # Set into an array before an end mark, the text must add one element. The mark is
+    # a digest of the text, so no text can hold its own.
+    mark = F.hex(F.xxhash64(text))
+    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(',{"_end":"'), mark, F.lit('"}]')))
+    marked = T.ArrayType(T.StructType([*schema.fields, T.StructField("_end", T.StringType())]))
+    items = F.from_json(wrapped, marked, {**JSON_OPTIONS, "allowSingleQuotes": "false"})
+
+    def only(found: Column) -> Column:
+        value = found[0].dropFields("_end") if schema.fields else found[0]
+        return F.when((F.size(found) == 2) & (found[1]["_end"] == mark), value)
+
+    return F.transform(F.array(items), only)[0]
 
 
 def parse_objects(df: DataFrame, text: Column, schema: T.StructType, keep: list[str], parsed: str, flag: str) -> DataFrame:

@@ -13,7 +13,7 @@ key holding many rows is never gathered whole into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewatch.functions.schemas import KEY, MINIMUM_COLUMNS
@@ -95,6 +95,26 @@ def price_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return acts.select(*MINIMUM_COLUMNS, F.col("action").alias("change"))
 
 
+def savings_by_waiting(prices: DataFrame) -> DataFrame:
+    """What waiting brought, per origin, destination and whole days before departure.
+
+    Each kept price is compared with the lowest one of the same departure in all later
+    windows: ``prices`` counts those that have a later one, ``fell`` those with a lower
+    one later, and ``mean_saving`` is the mean difference, 0 where the price did not fall.
+    Prices without a departure time, or at or after it, are left out.
+    """
+    live = prices.where(F.col("departureTime") > F.col("ts"))
+    lowest = live.groupBy(*KEY).agg(F.min("amount").alias("amount"))
+    later = Window.partitionBy("origin", "destination", "departureTime").orderBy("ts").rowsBetween(1, Window.unboundedFollowing)
+    seen = lowest.withColumn("low", F.min("amount").over(later)).where(F.col("low").isNotNull())
+    ahead = F.floor((F.unix_micros("departureTime") - F.unix_micros("ts")) / F.lit(86_400_000_000)).cast("int")
+    return seen.groupBy("origin", "destination", ahead.alias("lead_days")).agg(
+        F.count("*").alias("prices"),
+        F.count_if(F.col("low") < F.col("amount")).alias("fell"),
+        F.avg(F.greatest(F.col("amount") - F.col("low"), F.lit(0.0))).alias("mean_saving"),
+    )
+
+
 def duplicate_keys(prices: DataFrame) -> DataFrame:
     """KEYs stored more than once, with how many rows and distinct prices."""
     return (

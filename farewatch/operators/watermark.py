@@ -1,158 +1,77 @@
-"""Watermark audit: what an event-time stream admits, drops and emits.
+"""Which records a stream drops as late, from the order they arrive in.
 
-A Structured Streaming aggregation with ``withWatermark(ts, delay)`` filters
-late rows with the watermark of the previous micro-batch and evicts (emits)
-windows with the current one.  When each arriving record is its own
-micro-batch, record k is filtered against
+An event-time stream filters each micro-batch with the watermark that the batch
+before it ran under. When every arriving record is a micro-batch of its own, the fares
+of record k are dropped if their window ended at or before
 
-    W_(k-1) = (latest event time among records before k-1) - delay
+    W_(k-1) = (latest clock among the records before k-1) - delay.
 
-and a window is emitted once its end is <= the latest event time overall
-minus the delay.  Spark reports only how many rows it dropped; this module
-computes *which* rows, and which windows a stream still holds open, from the
-arrival order alone.  The results are the same rows the streaming jobs in
-``farewatch.streaming`` produce when fed one record per trigger.
-
-The running maximum over the arrival order is a distributed scan: the order
-is cut into contiguous chunks, each chunk is scanned by its own task with a
-window function, and only one summary row per chunk (a bounded table) is
-combined in order and broadcast back.
+Spark counts the rows that it drops but does not name them. The functions here
+name their records. Only a record's place and clock are sorted, never its content;
+the records themselves are then joined on their place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Chunks are sized so their number stays under MAX_CHUNKS; the summary table
-# (one row per chunk) is broadcast only when its row count is known to be at
-# most BROADCAST_CHUNKS, and joined by key otherwise.
-MAX_CHUNKS = 65536
-MIN_CHUNK_ROWS = 65536
-BROADCAST_CHUNKS = 200_000
+from farewatch.functions.clock import parse_clock
+from farewatch.functions.jsontext import json_object
+from farewatch.functions.schemas import MESSAGE_SCHEMA
+from farewatch.operators.messages import count_fares, message_text
+from farewatch.session import written
+
 
+def message_clocks(records: DataFrame, place: str = "msg_offset") -> DataFrame:
+    """(``place``, ``clock``, ``fares``) of every message record.
 
-def chunk_width(span: int) -> int:
-    """Chunk width for an order key spanning ``span`` values."""
-    return max(MIN_CHUNK_ROWS, -(-max(span, 1) // MAX_CHUNKS))
+    ``clock`` is null unless the message has fares: others do not move event time.
+    """
+    parsed = records.select(place, json_object(message_text(F.col("value")), MESSAGE_SCHEMA).alias("m"))
+    counted = parsed.select(place, parse_clock(F.col("m.ts")).alias("clock"), F.coalesce(count_fares(F.col("m")), F.lit(0)).alias("fares"))
+    return counted.withColumn("clock", F.when(F.col("fares") > 0, F.col("clock")))
 
 
-def prior_max(
-    units: DataFrame,
-    chunk: list[Column],
-    order: list[str],
-    value: str,
-    skip: int = 0,
-    out: str = "prior",
-    total: str | None = None,
-    max_chunks: int | None = None,
-) -> DataFrame:
-    """Add ``out`` = max(``value``) over units at positions < k - ``skip``.
+def with_prior_clock(clocks: DataFrame, order: list[str], skip: int = 0) -> DataFrame:
+    """Add ``prior``: the latest ``clock`` among the records at places before k - ``skip``.
 
-    Units are ordered by ``chunk`` (chunk key, compared left to right), then
-    by ``order`` inside a chunk.  ``chunk`` must cut the order into
-    contiguous ranges.  ``skip`` is 0 (all earlier units) or 1 (all units
-    before the previous one).  Nulls in ``value`` are ignored.  ``total``
-    names an optional column holding the maximum over all units.
-    ``max_chunks`` is a known upper bound of the number of chunks; the
-    summary is broadcast only under that bound.
+    ``skip`` is 0 (all earlier records) or 1 (all but the one just before). Null clocks
+    are ignored. ``order`` must tell all records apart. The records are cut into ranges of
+    their order, one task scans each range, and one row per range carries on between them.
     """
     if skip not in (0, 1):
         raise ValueError("skip must be 0 or 1")
-    names = [f"_c{i}" for i in range(len(chunk))]
-    keyed = units.select("*", *[c.alias(n) for c, n in zip(chunk, names)])
-    within = Window.partitionBy(*names).orderBy(*order)
-    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    keyed = keyed.select(
+    ranged = written(clocks, "clocks").repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    ranged = written(ranged, "ranged-clocks")
+    within = Window.partitionBy("range").orderBy(*order)
+    placed = ranged.select(
         "*",
-        (F.row_number().over(within) - 1).alias("_pos"),
-        F.count(F.lit(1)).over(whole).alias("_n"),
-        F.max(value).over(within.rowsBetween(Window.unboundedPreceding, -(1 + skip))).alias("_in"),
-    )
-    summary = keyed.groupBy(*names).agg(
-        F.max(value).alias("_m"),
-        F.max(F.when(F.col("_pos") < F.col("_n") - 1, F.col(value))).alias("_mx"),
+        F.max("clock").over(within.rowsBetween(Window.unboundedPreceding, -1 - skip)).alias("inside"),
+        (F.row_number().over(within) == 1).alias("is_first"),
+        F.lead(F.lit(False), 1, True).over(within).alias("is_last"),
     )
-    chunks = Window.orderBy(*names)
-    summary = summary.select(
-        *names,
-        F.max("_m").over(chunks.rowsBetween(Window.unboundedPreceding, -1)).alias("_p"),
+    # With ``skip``, a range's last record does not count for the first of the next range.
+    counts = ~F.col("is_last") if skip else F.lit(True)
+    ends = placed.groupBy("range").agg(F.max("clock").alias("latest"), F.max(F.when(counts, F.col("clock"))).alias("but_last"))
+    before = Window.orderBy("range")
+    carried = ends.select(
+        "range",
+        F.max("latest").over(before.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
         F.greatest(
-            F.max("_m").over(chunks.rowsBetween(Window.unboundedPreceding, -2)),
-            F.lag("_mx", 1).over(chunks),
-        ).alias("_q"),
-        F.max("_m").over(chunks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_t"),
+            F.max("latest").over(before.rowsBetween(Window.unboundedPreceding, -2)), F.lag("but_last").over(before)
+        ).alias("before_first"),
     )
-    small = max_chunks is not None and max_chunks <= BROADCAST_CHUNKS
-    joined = keyed.join(F.broadcast(summary) if small else summary, names)
-    if skip == 0:
-        prior = F.greatest(F.col("_p"), F.col("_in"))
-    else:
-        prior = F.when(F.col("_pos") == 0, F.col("_q")).otherwise(F.greatest(F.col("_p"), F.col("_in")))
-    extra = [F.col("_t").alias(total)] if total else []
-    return joined.select(*units.columns, prior.alias(out), *extra)
-
-
-def offset_chunks(units: DataFrame, offset: str) -> tuple[list[Column], int]:
-    """Chunk key for units ordered by one integer column (such as a topic
-    offset), and a bound on the number of chunks."""
-    bounds = units.agg(F.min(offset).alias("lo"), F.max(offset).alias("hi")).first()
-    lo = bounds["lo"] if bounds["lo"] is not None else 0
-    hi = bounds["hi"] if bounds["hi"] is not None else 0
-    width = chunk_width(hi - lo + 1)
-    return [F.floor((F.col(offset) - F.lit(lo)) / F.lit(width))], (hi - lo) // width + 1
-
-
-def stored_order_chunks(units: DataFrame, file_col: str, row_col: str) -> tuple[list[Column], int]:
-    """Chunk key for units in stored order (file name, then row in file), and
-    a bound on the number of chunks (files plus rows / width)."""
-    rows = units.count()
-    width = chunk_width(rows)
-    files = len(units.inputFiles())
-    return [F.col(file_col), F.floor(F.col(row_col) / F.lit(width))], files + rows // width + 1
-
-
-def time_chunks(units: DataFrame, ts: str) -> tuple[DataFrame, list[Column], int]:
-    """Chunk key for units ordered by a timestamp (ties broken by ``order``).
-
-    Chunks are cut at approximate quantiles of the timestamp, so a burst of
-    rows in a short time range is spread over as many chunks as its rows
-    need.  Rows with one exact timestamp stay in one chunk, which keeps the
-    ranges contiguous.  Returns the units with a ``_tc`` chunk column, the
-    chunk key and a bound on the number of chunks.
-    """
-    from pyspark.ml.feature import Bucketizer
-
-    micros = F.unix_micros(F.col(ts)).cast("double")
-    rows = units.count()
-    chunks = min(MAX_CHUNKS, max(1, rows // MIN_CHUNK_ROWS))
-    keyed = units.withColumn("_tm", micros)
-    # Even a single chunk is computed per row, so the join on it stays an
-    # equi-join instead of folding into a constant.
-    probabilities = [i / chunks for i in range(1, chunks)]
-    cuts = set(keyed.approxQuantile("_tm", probabilities, 1.0 / (10 * chunks))) if probabilities else set()
-    # A cut at the epoch keeps at least three splits; extra cuts keep ranges contiguous.
-    splits = [float("-inf"), *sorted(cuts | {0.0}), float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_tm", outputCol="_tc", handleInvalid="keep").transform(keyed)
-    return bucketed.drop("_tm"), [F.col("_tc")], len(splits)
+    outside = F.when(F.col("is_first"), F.col("before_first")).otherwise(F.col("before"))
+    joined = placed.join(F.broadcast(carried), "range")
+    return joined.select(*clocks.columns, F.greatest("inside", outside).alias("prior"))
 
 
-def late_flags(
-    fares: DataFrame,
-    prior_col: str,
-    latest_col: str,
-    duration: str = "1 minute",
-    delay_seconds: int = 30,
-) -> DataFrame:
-    """Mark each fare ``late`` (its window closed before its record arrived)
-    and ``emitted`` (its window closes by the end of the input).
+def late_records(clocks: DataFrame, order: list[str], duration: str = "1 minute", delay_seconds: int = 30) -> DataFrame:
+    """The ``order`` columns of the records whose fares come after their window has closed.
 
-    ``prior_col`` holds the latest event time before the previous record;
-    ``latest_col`` the latest event time of the whole input.
+    All fares of a record carry its ``clock``.
     """
-    delay = F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-    w = F.window("ts", duration)
-    with_w = fares.where(F.col("ts").isNotNull()).select("*", w.start.alias("_ws"), w.end.alias("_we"))
-    late = F.coalesce(F.col("_we") <= F.col(prior_col) - delay, F.lit(False))
-    emitted = F.coalesce(F.col("_we") <= F.col(latest_col) - delay, F.lit(False))
-    return with_w.select("*", late.alias("late"), emitted.alias("emitted"))
+    closed = F.window("clock", duration).end <= F.col("prior") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+    # The window function drops rows without a clock, which have no fares that count.
+    return with_prior_clock(clocks, order, skip=1).select(*order, closed.alias("late")).where("late").drop("late")

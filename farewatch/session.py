@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Jobs compare and bucket instants in UTC; clock text carries a literal 'Z'.
 _SESSION_SETTINGS = {
@@ -65,3 +65,14 @@ def work_path(spark: SparkSession, name: str) -> str:
     runs never collide; nothing is deleted.
     """
     return f"{_checkpoint_root(spark)}/farewatch/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and read it back.
+
+    Later steps then read files that every executor can reach: nothing is computed
+    twice, and a lost executor costs no recomputation.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -23,12 +23,12 @@ def read_in_stored_order(spark: SparkSession, folder: str, name: str) -> DataFra
     Adds ``_file`` and ``_row`` columns taken from Parquet file metadata, so the
     order is exact without a single-task sort or a monotonic id.
     """
-    df = spark.read.parquet(table_path(folder, name))
-    return df.select(
-        "*",
-        df["_metadata.file_name"].alias("_file"),
-        df["_metadata.row_index"].alias("_row"),
-    )
+    return stored_place(spark.read.parquet(table_path(folder, name)))
+
+
+def stored_place(df: DataFrame) -> DataFrame:
+    """Add ``_file`` and ``_row`` to a table or stream read from Parquet files."""
+    return df.select("*", df["_metadata.file_name"].alias("_file"), df["_metadata.row_index"].alias("_row"))
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:

@@ -9,10 +9,12 @@ from farewatch.streaming.jobs import (
     late_rows_per_batch,
     read_collected_messages,
     read_fare_stream,
+    read_open_windows,
     read_response_stream,
     read_topic_stream,
     track_prices,
     track_prices_from_answers,
+    track_prices_hourly,
     window_minima_stream,
 )
 
@@ -25,9 +27,11 @@ __all__ = [
     "late_rows_per_batch",
     "read_collected_messages",
     "read_fare_stream",
+    "read_open_windows",
     "read_response_stream",
     "read_topic_stream",
     "track_prices",
     "track_prices_from_answers",
+    "track_prices_hourly",
     "window_minima_stream",
 ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from farewatch.plans import messages, prices, providers, quotes, streams
+from farewatch.plans import advice, messages, prices, providers, quotes, streams
 from tests.conftest import assert_same, duck, spark_rows
 
 CASES = [
@@ -37,6 +37,8 @@ CASES = [
     (prices, "cheapest_departure_per_day"),
     (prices, "duplicate_keys"),
     (prices, "route_price_volatility"),
+    (advice, "buy_or_wait"),
+    (advice, "cheapest_plan_trips"),
     (providers, "plan_searches"),
     (messages, "parse_fares"),
     (messages, "fare_count"),
@@ -109,3 +111,10 @@ def test_plan_checks_match_sql_at_larger_scale(spark, data_dir, name):
     got = spark_rows(getattr(providers, name)(spark, folder))
     want = duck(folder).execute(getattr(providers, name.upper() + "_SQL")).df()
     assert_same(got, want)
+
+
+def test_plan_trips_match_sql_at_larger_scale(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    got = spark_rows(advice.cheapest_plan_trips(spark, folder))
+    assert len(got) > 0 and got["returnTime"].notna().any()
+    assert_same(got, duck(folder).execute(advice.CHEAPEST_PLAN_TRIPS_SQL).df())

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from farewatch.functions.schemas import PRICE_SCHEMA, TOPIC_SCHEMA
-from farewatch.operators.audit import message_audit
+from farewatch.operators.watermark import late_records, message_clocks
 from farewatch.operators.fares import window_min_fares
 from farewatch.operators.messages import parse_fares
 from farewatch.operators.prices import merge_lowest
@@ -71,19 +71,8 @@ def _records(spark, fares):
 
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(message_fare, min_size=1, max_size=12))
-def test_in_order_stream_equals_batch_on_closed_windows(spark, fares):
-    ordered = sorted(fares)
-    records = _records(spark, ordered)
-    audit = message_audit(records)
-    assert audit.where("late").count() == 0
-    emitted = audit.where("emitted").groupBy("_ws", "flightNumber").agg(F.min("amount").alias("a"))
-    latest = BASE + dt.timedelta(seconds=ordered[-1][0])
-    batch = window_min_fares(parse_fares(records)).where(
-        F.col("ts") + F.expr("INTERVAL 1 MINUTE") <= F.lit(latest - dt.timedelta(seconds=30))
-    )
-    assert {(r["_ws"], r["flightNumber"], r["a"]) for r in emitted.collect()} == {
-        (r["ts"], r["flightNumber"], r["amount"]) for r in batch.collect()
-    }
+def test_in_order_streams_drop_nothing(spark, fares):
+    assert late_records(message_clocks(_records(spark, sorted(fares))), ["msg_offset"]).count() == 0
 
 
 clock_text = st.one_of(
