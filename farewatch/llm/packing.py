@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 import regex
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,12 @@ VOCABULARY = "word_bpe_49k.json"
 #: choice keeps the spaces that are set between separate chunks of text.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+|\x20")
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+|\x20")
+#: Characters on which the merges below are known to equal the tokenizer's library:
+#: Latin, Cyrillic, kana and common Han letters and common signs, no combining marks.
+#: A text with any other, or with what may start a special token, is left to the library.
+OTHERS = re.compile(
+    r"<\||[^\t-\r\x20-\x7e\x80-\u02ff\u0400-\u0481\u048a-\u052f\u2010-\u2027\u20ac\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5]"
+)
 #: Words a Python worker remembers at most before it starts afresh.
 REMEMBERED = 400_000
 
@@ -39,12 +46,14 @@ class WordEncoder:
     its words in order. Merges run in tiktoken, which is several times faster
     than the vocabulary's own library: a word is its bytes and a line feed,
     which stands for the vocabulary's end-of-word mark (words hold no white
-    space). Strings that look like special tokens are ordinary text.
+    space). Texts with characters in OTHERS go to the library itself; there the
+    strings of special tokens are one id each, as is its default.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
+        self.library = tokenizers.Tokenizer.from_file(path)
         letters = byte_letters()
         ranks = {}
         for token, token_id in vocabulary.items():
@@ -57,8 +66,9 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
-        # Capital sigma is lowered letter by letter, as the tokenizer does.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        if OTHERS.search(text):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        text = unicodedata.normalize("NFC", text).lower()
         chunks = text.replace("\n", " ").split(" ")
         new = set(chunks).difference(self.ids)
         if new:
