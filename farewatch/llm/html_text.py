@@ -3,14 +3,16 @@
 The page is read as a sequence of lines, one per block of text. Each line's
 ratio of text to tags is smoothed with a Gaussian over its neighbours, and lines
 above a threshold form the content clusters. The article is what the page's
-article elements hold or, without any, the smallest division around all content
-clusters; all its lines are the result, short ones such as headings included. Elements that are never content (menus, forms,
-adverts, comments and the like) are left out: by their tag as they stream by, by
-their name unless they hold most of the article elements' or the page's text.
+article elements hold, if that is most of the clusters' text; else it is the smallest
+division around all clusters, without article elements that hold none, such as teasers.
+All its lines are the result, short ones such as headings included. Elements that are
+never content (menus, forms, adverts, comments and the like) are left out: by their tag as
+they stream by, by their name unless they hold most of the text.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -31,18 +33,14 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 LEFT_OUT = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split()
 )
-#: Whole classes, ids and roles (with hyphens for underscores) that say the same.
+#: Words in classes, ids and roles that say the same, between hyphens or underscores.
 LEFT_OUT_NAMES = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget "
-    "ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper alert-box banner-ad breadcrumb-nav comment-body comment-form "
-    "comment-list comments-area comments-section contentinfo cookie-banner cookie-bar cookie-consent cookie-notice footer-nav "
-    "main-menu main-nav main-navigation nav-bar nav-links nav-menu newsletter-signup page-footer post-navigation promo-box "
-    "related-articles related-links related-posts share-bar share-buttons share-links side-bar sidebar-left sidebar-right "
-    "site-footer site-menu site-nav site-navigation social-icons social-links social-media social-share sponsored-content "
-    "sponsored-links subscribe-form top-nav widget-area".split()
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies "
+    "disclaimer footer menu modal nav navbar navigation newsletter notice notices pagination popup promo related share sharing "
+    "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words after these name what an element has beside its text, or lacks.
+BESIDE = frozenset("has no with without".split())
 #: Names of page headers; inside an article they hold its title.
 HEADER_NAMES = frozenset("header masthead site-header".split())
 #: Elements that hold an article as a whole.
@@ -60,12 +58,25 @@ class Line:
     tags: int = 1
 
 
+def name_words(value: str) -> set[str]:
+    """Whole names in a class, id or role, and their words up to one of BESIDE."""
+    words = set()
+    for name in value.lower().replace("_", "-").split():
+        words.add(name)
+        for word in name.split("-"):
+            if word in BESIDE:
+                break
+            words.add(word)
+    return words
+
+
 class LineReader(HTMLParser):
     """Collects the lines outside the elements that are left out."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int, int]] = []  # tag, left out, nearest article or division, named element
+        self.counts: Counter[str] = Counter()  # open elements by tag
         self.lines: list[Line] = [Line(0)]
         self.articles: set[int] = set()
         self.parents = [0]  # of each article or division; 0 is the page
@@ -73,14 +84,15 @@ class LineReader(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if tag in SELF_CLOSING and self.open and self.open[-1][0] == tag:
-            self.open.pop()
+            self._close()
         above = self.open[-1] if self.open else ("", False, 0, 0)
         _, left_out, holder, name = above
         in_article = holder in self.articles
         if not left_out:
             left_out = tag in LEFT_OUT or (tag == "header" and not in_article)
-            names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().replace("_", "-").split()}
-            if tag not in ("html", "body") and names & (LEFT_OUT_NAMES if in_article else LEFT_OUT_NAMES | HEADER_NAMES):
+            named = [v.lower() for k, v in attrs if k in ("class", "id", "role") and v]
+            in_header = not in_article and any(HEADER_NAMES.intersection(v.replace("_", "-").split()) for v in named)
+            if tag not in ("html", "body") and (in_header or any(LEFT_OUT_NAMES & name_words(v) for v in named)):
                 self.named.append(name)
                 name = len(self.named) - 1
         if not in_article and (tag in ARTICLES or tag in ("div", "section", "td")):
@@ -90,30 +102,41 @@ class LineReader(HTMLParser):
                 self.articles.add(holder)
         if tag not in VOID:
             self.open.append((tag, left_out, holder, name))
+            self.counts[tag] += 1
         self._mark(tag, holder)
 
     def handle_endtag(self, tag):
-        if any(entry[0] == tag for entry in self.open):
-            while self.open.pop()[0] != tag:
+        if self.counts[tag]:
+            while self._close() != tag:
                 pass
         self._mark(tag, self.open[-1][2] if self.open else 0)
 
+    def _close(self) -> str:
+        tag = self.open.pop()[0]
+        self.counts[tag] -= 1
+        return tag
+
     def handle_data(self, data):
         if not (self.open and self.open[-1][1]):
             self.lines[-1].text.append((self.open[-1][3] if self.open else 0, data))
 
     def kept_names(self) -> set[int]:
-        """Named elements that hold most of the text of the article elements, or of the page, and 0."""
+        """Named elements that hold most of the text, and 0.
+
+        What counts is the text of the article elements, unless more lies outside both
+        them and all named elements; then it is the page's.
+        """
         page, articles = [0] * len(self.named), [0] * len(self.named)
         for line in self.lines:
             for name, piece in line.text:
                 size = len(piece) - piece.count(" ")
                 page[name] += size
                 articles[name] += size * (line.holder in self.articles)
+        loose = page[0] - articles[0]
         for name in range(len(self.named) - 1, 0, -1):
             page[self.named[name]] += page[name]
             articles[self.named[name]] += articles[name]
-        sizes = articles if articles[0] else page
+        sizes = articles if articles[0] and articles[0] >= loose else page
         kept = {0}
         for name in range(1, len(self.named)):
             if self.named[name] in kept and 2 * sizes[name] > sizes[0]:
@@ -128,22 +151,23 @@ class LineReader(HTMLParser):
         self.lines[-1].tags += 1
 
 
-def content_lines(ratios: np.ndarray, width: float = 1.0) -> np.ndarray:
-    """Lines whose smoothed text-to-tag ratio exceeds the spread of all ratios, or half the best one."""
+def content_lines(ratios: np.ndarray, width: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    """Lines whose text-to-tag ratio exceeds the spread of all, or half the best one: smoothed, and as it is."""
     reach = int(np.ceil(3 * width))
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / width) ** 2)
     smooth = np.convolve(ratios, kernel / kernel.sum())[reach : reach + len(ratios)]
-    return smooth >= min(smooth.std(), smooth.max() / 2)
+    least = min(smooth.std(), smooth.max() / 2)
+    return smooth >= least, ratios >= least
 
 
 def around(holders: set[int], parents: list[int]) -> set[int]:
     """The smallest holder around all of ``holders``, and every holder within it."""
     left = set(holders)
-    while len(left) > 1:
-        # A holder's number is higher than its parent's.
-        last = max(left)
-        left.remove(last)
-        left.add(parents[last])
+    # A holder's number is higher than its parent's.
+    for holder in range(len(parents) - 1, 0, -1):
+        if len(left) > 1 and holder in left:
+            left.remove(holder)
+            left.add(parents[holder])
     inside = left
     for holder in range(1, len(parents)):
         if parents[holder] in inside:
@@ -160,10 +184,14 @@ def main_text(html: str | None) -> str:
     lines = [(line, text) for line in reader.lines if (text := " ".join("".join(piece for name, piece in line.text if name in names).split()))]
     if not lines:
         return ""
-    content = content_lines(np.array([len(text) / line.tags for line, text in lines]))
-    holders = {line.holder for (line, _), chosen in zip(lines, content) if chosen}
-    articles = reader.articles & {line.holder for line, _ in lines}
-    kept = (articles & holders or articles) or around(holders, reader.parents)
+    content, dense = content_lines(np.array([len(text) / line.tags for line, text in lines]))
+    chosen = [(line.holder, len(text)) for (line, text), is_content in zip(lines, content) if is_content]
+    holders = {holder for holder, _ in chosen}
+    if 2 * sum(size for holder, size in chosen if holder in reader.articles) > sum(size for _, size in chosen):
+        kept = reader.articles & holders
+    else:
+        teasers = reader.articles - {line.holder for (line, _), is_dense in zip(lines, dense) if is_dense}
+        kept = around(holders - teasers or holders, reader.parents) - teasers
     return " ".join(text for line, text in lines if line.holder in kept)
 
 
