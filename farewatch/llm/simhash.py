@@ -4,8 +4,9 @@ A text's fingerprint is the bitwise majority of the XXH64 hashes of its word
 shingles. Fingerprints at most ``max_distance`` bits apart are linked. They are
 found through one table per fingerprint segment: if two fingerprints differ in
 k bits, one of m segments differs in at most k/m of them, so looking up every
-value that near a segment's own value finds each link. Candidates are verified
-on all 64 bits.
+value that near a segment's own value finds each link. Where that takes two flipped
+bits or more, both fingerprints go half of the way and meet. Candidates are
+verified on all 64 bits.
 """
 
 from __future__ import annotations
@@ -60,32 +61,20 @@ def segment_count(n: int, max_distance: int) -> int:
     return min(max_distance + 1, max(2, 64 // max(1, (n - 1).bit_length())))
 
 
-def near_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Links (a, b) between the distinct longs ``fingerprint`` of ``prints``."""
-    segments = segment_count(prints.count(), max_distance)
+def flips(bits: int, radius: int) -> list[int]:
+    """Masks that flip up to ``radius`` of ``bits`` bits; the first one flips none."""
+    return [sum(1 << b for b in chosen) for size in range(radius + 1) for chosen in combinations(range(bits), size)]
+
+
+def _lookups(prints: DataFrame, segments: int, radius: int, name: str) -> DataFrame:
+    """(name, segment, value, from): each segment's value and all values within ``radius`` bits of it."""
     cuts = [64 * i // segments for i in range(segments + 1)]
-    own, near = [], []
+    near = []
     for i, (low, high) in enumerate(zip(cuts, cuts[1:])):
         value = F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << high - low) - 1 if high - low < 64 else -1))
-        own.append(F.struct(F.lit(i).alias("segment"), value.alias("value")))
-        flips = [
-            sum(1 << b for b in bits)
-            for size in range(1, max_distance // segments + 1)
-            for bits in combinations(range(high - low), size)
-        ]
-        if flips:
-            masks = F.array(*(F.lit(m - (1 << 64) if m >> 63 else m).cast("long") for m in flips))
-            near.append(F.transform(masks, _flip(i, value)))
-    table = prints.select(F.col("fingerprint").alias("b"), F.explode(F.array(*own)).alias("k")).select("b", "k.*")
-    equal = table.select(F.col("b").alias("a"), "segment", "value", F.lit(True).alias("same"))
-    probes = equal
-    if near:
-        # Of two different segment values only the smaller one looks up the other.
-        flipped = prints.select(F.col("fingerprint").alias("a"), F.explode(F.flatten(F.array(*near))).alias("k"))
-        flipped = flipped.where("k.value > k.from").select("a", "k.segment", "k.value", F.lit(False).alias("same"))
-        probes = equal.unionByName(flipped)
-    verified = (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance) & (~F.col("same") | (F.col("a") < F.col("b")))
-    return probes.join(table, ["segment", "value"]).where(verified).select("a", "b")
+        masks = F.array(*(F.lit(m - (1 << 64) if m >> 63 else m).cast("long") for m in flips(high - low, radius)))
+        near.append(F.transform(masks, _flip(i, value)))
+    return prints.select(F.col("fingerprint").alias(name), F.explode(F.flatten(F.array(*near))).alias("k")).select(name, "k.*")
 
 
 def _flip(segment: int, value: Column) -> Callable[[Column], Column]:
@@ -94,6 +83,21 @@ def _flip(segment: int, value: Column) -> Callable[[Column], Column]:
     )
 
 
+def near_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Links (a, b) between the distinct longs ``fingerprint`` of ``prints``; some come twice."""
+    segments = segment_count(prints.count(), max_distance)
+    radius = max_distance // segments
+    probes = _lookups(prints, segments, (radius + 1) // 2, "a")
+    table = _lookups(prints, segments, radius // 2, "b").drop("from")
+    first = F.col("a") < F.col("b")
+    if radius == 1:
+        # Of two different segment values only the smaller one looks up the other.
+        probes = probes.where("value >= from")
+        first = first | (F.col("value") != F.col("from"))
+    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
+    return probes.join(table, ["segment", "value"]).where(near & first).select("a", "b")
+
+
 def near_duplicates(
     docs: DataFrame,
     key: str = "doc_id",
