@@ -127,7 +127,10 @@ class PassageIndex:
                 hits[t, exact + m] = (self.ids[t], exact, exact + m, 0)
             elif budget and (near := align(self.codes[t], codes[low:high], budget)):
                 end = low + near[1]
-                hits.setdefault((t, end), (self.ids[t], max(0, end - m), end, near[0]))
+                # Aligned backwards from its end, the passage's own start is where that ends.
+                back = align(self.codes[t][::-1], codes[max(0, end - m - budget) : end][::-1], budget)
+                start = end - back[1] if back else max(0, end - m)
+                hits.setdefault((t, end), (self.ids[t], start, end, near[0]))
         return _distinct(list(hits.values()))
 
 

@@ -277,24 +277,30 @@ def near_vectors(
     share of its links that an audited vector has on average, null if no audited
     vector has any. Each vector joins at least ``overlap`` clusters, and more
     until ``min_recall`` is met.
-    Equal vectors are one node of the graph. Vectors that are null, zero, hold
-    null or non-finite components, or differ in length from most link with
-    nothing. Other columns are not read.
+    Equal vectors are one node of the graph. Vectors that are null, zero, or hold
+    null or non-finite components link with nothing. Vectors of each number of
+    components are searched on their own, with a ``recall`` of their own. Other
+    columns are not read.
     """
     values = F.transform(F.col(vector), lambda x: x.cast("double"))
     norm = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x))
     rows = vectors.select(F.col(key).alias("key"), values.alias("values"), norm.alias("norm"))
     usable = F.col("norm").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < float("inf"))
-    lengths = rows.where(usable).groupBy(F.size("values").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = F.coalesce(usable & (F.size("values") == (lengths.n if lengths else 0)), F.lit(False))
+    usable = F.coalesce(usable, F.lit(False))
     unit = F.transform("values", lambda x: x / F.col("norm"))
     rows = written(rows.select("key", F.when(usable, unit).alias("unit")), "unit-vectors")
     alone = rows.where("unit is null").select("key", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component_id"))
-    nodes = rows.where("unit is not null").groupBy("unit").agg(F.count("*").alias("copies"), F.min("key").alias("first"))
+    found = alone.withColumn("recall", F.lit(None).cast("double"))
+    for size in rows.where("unit is not null").select(F.size("unit")).distinct().collect():
+        found = found.unionByName(_linked(rows.where(F.size("unit") == size[0]), min_cosine, min_recall, overlap))
+    return found.withColumnRenamed("key", key)
+
+
+def _linked(rows: DataFrame, min_cosine: float, min_recall: float, overlap: int) -> DataFrame:
+    """``near_vectors`` for unit vectors (key, unit) of one length."""
+    nodes = rows.groupBy("unit").agg(F.count("*").alias("copies"), F.min("key").alias("first"))
     nodes = written(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
     distinct = nodes.count()
-    if not distinct:
-        return alone.withColumn("recall", F.lit(None).cast("double")).withColumnRenamed("key", key)
     clusters = min(MOST_CLUSTERS, -(-distinct // SHARD_ROWS))
     sample = unit_vectors(nodes.orderBy(F.xxhash64("node")).limit(20 * clusters).select("unit").toPandas()["unit"])
     centres = cluster_centres(sample, clusters)
@@ -317,5 +323,4 @@ def near_vectors(
     smallest = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = labelled.join(smallest, "root").join(links, "node", "left")
     groups = groups.select("unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
-    linked = rows.where("unit is not null").join(groups, "unit").select("key", "n_links", "component_id")
-    return linked.unionByName(alone).withColumn("recall", F.lit(recall).cast("double")).withColumnRenamed("key", key)
+    return rows.join(groups, "unit").select("key", "n_links", "component_id", F.lit(recall).cast("double").alias("recall"))
