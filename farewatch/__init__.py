@@ -11,7 +11,7 @@ Layout:
 * ``functions``  column expressions and schemas (clock parsing, windows, JSON).
 * ``sources``    readers and writers: tables, message topics, the price table.
 * ``operators``  DataFrame -> DataFrame transforms (flatten, normalize, reduce,
-  merge, validate, watermark audit).
+  merge, validate, late records).
 * ``streaming``  Structured Streaming jobs built from the same operators.
 * ``plans``      ready-made jobs that read a folder of tables and return results.
 """
