@@ -9,7 +9,8 @@ bytes are the end of the other's, so the vocabularies alone say which distinct p
 can ever link: some hundred thousand, however large the corpus. A minimal perfect
 hash gives each pair a place of its own in a dense count vector, and the pair stored
 there verifies the lookup. Every task fills one vector, the vectors are summed in
-a tree, and a second pass aligns the texts again and looks up the counts.
+a tree, and a second pass aligns the texts again and looks up the counts. Each task
+aligns a distinct word once and remembers it for the texts that follow.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -35,8 +38,10 @@ VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Both tokenizers start a new token at a single space between two visible characters.
 CUT = re.compile(r" (?<=\S )(?=\S)")
-#: Characters aligned at once, and links that a task gathers before it counts them.
-PART, GATHERED = 1_000_000, 1_000_000
+#: Characters aligned at once.
+PART = 1_000_000
+#: A task forgets its aligned words when they take this much, each its length and WORD_COST.
+KEPT, WORD_COST = 10_000_000, 50
 #: Vectors added by one task of the tree.
 FAN_IN = 16
 
@@ -117,11 +122,7 @@ def _scattered(keys: np.ndarray, level: int, places: int) -> np.ndarray:
 
 
 def text_parts(text: str, size: int = PART) -> Iterator[str]:
-    """The text in parts that both tokenizers encode as they encode the whole.
-
-    The space between two parts belongs to neither: both tokenizers are given a
-    space before each part.
-    """
+    """The text in parts of about ``size`` characters, without the spaces between them."""
     begin = 0
     while begin < len(text):
         cut = CUT.search(text, begin + size) if len(text) - begin > size else None
@@ -129,56 +130,73 @@ def text_parts(text: str, size: int = PART) -> Iterator[str]:
         begin = cut.end() if cut else len(text)
 
 
+@dataclass(eq=False, slots=True)
+class Word:
+    """The tokens of a word and of the space before it, and how often it was met."""
+
+    n_a: int
+    n_b: int
+    links: list[int]
+    groups: str
+    seen: int = 0
+    #: Tokens of A and B, groups, links, best links and summed counts, once the counts are known.
+    sums: tuple[int, ...] | None = None
+
+
 class Aligner:
-    """Both tokenizers of one task."""
+    """Both tokenizers of one task, and the distinct words that it has aligned.
+
+    Both tokenizers start a new token at a single space between two visible
+    characters, so a text's tokens are those of its words.
+    """
 
     def __init__(self, folder: str):
         self.tokens = token_bytes(folder)
         if any(re.search(rb"[^ ] ", data) for data in self.tokens[1]):
             raise ValueError("the second vocabulary has tokens that reach over a space")
-        self.lengths = [np.array([len(data) for data in side]) for side in self.tokens]
+        self.lengths = [[len(data) for data in side] for side in self.tokens]
         # The ids of this vocabulary are in the order of its merges.
         ranks = {data: token_id for token_id, data in enumerate(self.tokens[0]) if data}
         self.first = tiktoken.Encoding("first", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.second = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, VOCABULARIES[1]))
+        self.forget()
 
-    def align(self, text: str | None) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each part of the text: ids of A, ids of B, and the places in each where both end.
+    def forget(self) -> None:
+        self.known: dict[str, Word | None] = {}
+        self.held = 0
 
-        Empty if the text is, or if the tokens do not give back its bytes.
-        """
-        aligned = []
-        for part in text_parts(text or ""):
-            data = b" " + part.encode()
-            pieces = self.second.encode(part)
+    def words(self, part: str) -> list[Word | None]:
+        """The aligned words of a part of a text; None where the tokens do not give back a word's bytes."""
+        words = CUT.split(part)
+        new = list(set(words).difference(self.known))
+        for word, pieces in zip(new, self.second.encode(new, num_threads=1) if new else ()):
             # A merges the text's own bytes, so only B can fail to give them back.
-            if b"".join(map(self.tokens[1].__getitem__, pieces)) != data:
-                return []
-            ids = np.array(self.first.encode_ordinary(" " + part)), np.array(pieces)
-            ends = [length[row].cumsum() for length, row in zip(self.lengths, ids)]
-            closed = np.zeros((2, len(data) + 1), bool)
-            closed[0, ends[0]] = closed[1, ends[1]] = True
-            both = closed[0] & closed[1]
-            aligned.append((*ids, *(np.flatnonzero(both[end]) for end in ends)))
-        return aligned
-
-
-class GroupWriter:
-    """Groups of aligned tokens as text: ``a1,a2|b1;a3|b2,b3``, ids of A before those of B."""
-
-    def __init__(self, tokens: tuple[list[bytes], list[bytes]]):
-        ids = [np.array([str(i) for i in range(len(side))], object) for side in tokens]
-        self.inner = [side + "," for side in ids]
-        self.last = [ids[0] + "|", ids[1] + ";"]
-
-    def write(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> str:
-        written_ids = [self.inner[0][a], self.inner[1][b]]
-        written_ids[0][last_a], written_ids[1][last_b] = self.last[0][a[last_a]], self.last[1][b[last_b]]
-        sizes_a, sizes_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
-        row = np.empty(len(a) + len(b), object)
-        row[np.arange(len(a)) + np.repeat(last_b + 1 - sizes_b, sizes_a)] = written_ids[0]
-        row[np.arange(len(b)) + np.repeat(last_a + 1, sizes_b)] = written_ids[1]
-        return "".join(row.tolist())[:-1]
+            whole = b"".join(map(self.tokens[1].__getitem__, pieces)) == b" " + word.encode()
+            self.known[word] = self._align(self.first.encode_ordinary(" " + word), pieces) if whole else None
+            self.held += len(word) + WORD_COST
+        return [self.known[word] for word in words]
+
+    def _align(self, a: list[int], b: list[int]) -> Word:
+        links, groups = [], []
+        end_a = end_b = from_a = from_b = j = 0
+        for i, token in enumerate(a, 1):
+            end_a += self.lengths[0][token]
+            while end_b < end_a:
+                end_b += self.lengths[1][b[j]]
+                j += 1
+            if end_a == end_b:
+                links.append(pair_key(token, b[j - 1]))
+                groups.append(",".join(map(str, a[from_a:i])) + "|" + ",".join(map(str, b[from_b:j])))
+                from_a, from_b = i, j
+        return Word(len(a), len(b), links, ";".join(groups))
+
+
+def _add_seen(total: np.ndarray, table: PairTable, aligner: Aligner) -> None:
+    """Add the links of all words that ``aligner`` has met to ``total``, and forget the words."""
+    met = [word for word in aligner.known.values() if word and word.seen]
+    links = np.fromiter((link for word in met for link in word.links), np.uint64)
+    np.add.at(total, table.places(links), np.repeat([word.seen for word in met], [len(word.links) for word in met]).astype(np.int64))
+    aligner.forget()
 
 
 def link_counts(docs: DataFrame, table: PairTable, text: str = "text", folder: str | None = None) -> np.ndarray:
@@ -186,16 +204,27 @@ def link_counts(docs: DataFrame, table: PairTable, text: str = "text", folder: s
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = Aligner(folder or os.environ["TOKENIZER_DIR"])
-        total, gathered, links = np.zeros(len(table.keys), np.int64), [], 0
-        for batch in batches:
-            for value in batch["text"]:
-                for a, b, last_a, last_b in aligner.align(value):
-                    gathered.append(pair_key(a[last_a], b[last_b]))
-                    links += len(last_a)
-                if links >= GATHERED:
-                    total += _counted(table, gathered)
-                    gathered, links = [], 0
-        yield pd.DataFrame({"counts": [(total + _counted(table, gathered)).tobytes()]})
+        total = np.zeros(len(table.keys), np.int64)
+
+        def meet(part: str, times: int) -> bool:
+            if aligner.held > KEPT:
+                _add_seen(total, table, aligner)
+            words = aligner.words(part)
+            if None in words:
+                return False
+            for word in words:
+                word.seen += times
+            return True
+
+        for value in (value for batch in batches for value in batch["text"] if value):
+            for done, part in enumerate(text_parts(value)):
+                if not meet(part, 1):
+                    # The text has no tokens after all: take back its earlier parts.
+                    for earlier in islice(text_parts(value), done):
+                        meet(earlier, -1)
+                    break
+        _add_seen(total, table, aligner)
+        yield pd.DataFrame({"counts": [total.tobytes()]})
 
     def add(vectors: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(data, np.int64) for data in vectors["counts"])
@@ -212,11 +241,6 @@ def link_counts(docs: DataFrame, table: PairTable, text: str = "text", folder: s
     return np.frombuffer(vectors.first()["counts"], np.int64)
 
 
-def _counted(table: PairTable, keys: list[np.ndarray]) -> np.ndarray:
-    places = table.places(np.concatenate([*keys, np.empty(0, np.int64)]).astype(np.uint64))
-    return np.bincount(places, minlength=len(table.keys))
-
-
 def align_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", folder: str | None = None) -> DataFrame:
     """One row per row of ``docs``: how its tokens under both tokenizers meet.
 
@@ -240,18 +264,32 @@ def align_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", folde
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = Aligner(folder or os.environ["TOKENIZER_DIR"])
-        writer = GroupWriter(aligner.tokens)
         names = ["key", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
+
+        def known(part: str) -> list[Word | None]:
+            if aligner.held > KEPT:
+                aligner.forget()
+            words = aligner.words(part)
+            new = {word for word in words if word and word.sums is None}
+            places = table.places(np.fromiter((link for word in new for link in word.links), np.uint64))
+            numbers = iter(zip(best[places].tolist(), counts[places].tolist()))
+            for word in new:
+                links = len(word.links)
+                word.sums = (word.n_a, word.n_b, links, links, *map(sum, zip(*islice(numbers, links))))
+            return words
+
         for batch in batches:
             rows, size = [], 0
             for key_value, value in zip(batch["key"], batch["text"]):
-                sums, groups = np.zeros(6, np.int64), []
-                for a, b, last_a, last_b in aligner.align(value):
-                    places = table.places(pair_key(a[last_a], b[last_b]).astype(np.uint64))
-                    links = len(places)
-                    sums += (len(a), len(b), links, links, best[places].sum(), counts[places].sum())
-                    groups.append(writer.write(a, b, last_a, last_b))
-                rows.append((key_value, *sums.tolist(), ";".join(groups)))
+                sums, groups = [0] * 6, []
+                for part in text_parts(value or ""):
+                    words = known(part)
+                    if None in words:
+                        sums, groups = [0] * 6, []
+                        break
+                    sums = [sum(column) for column in zip(sums, *(word.sums for word in words))]
+                    groups.append(";".join([word.groups for word in words]))
+                rows.append((key_value, *sums, ";".join(groups)))
                 size += len(rows[-1][-1])
                 if size > 8_000_000:
                     yield pd.DataFrame(rows, columns=names)
