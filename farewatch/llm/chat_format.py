@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farewatch.llm.shared import starts_of
+
 TURN, SAYS, END, TEXT = "<|turn|>", "<|says|>", "<|end|>", "<|text|>"
 #: Kinds of parts other than text; an unknown kind is a document.
 IMAGE, AUDIO, DOCUMENT = "image", "audio", "document"
@@ -117,18 +119,16 @@ def format_chats(
         ),
     )
 
-    def place(seen: Column, piece: Column) -> Column:
-        start = seen["at"] + F.length(piece["head"])
-        end = start + F.length(piece["content"])
-        span = F.array(F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(piece["learned"], F.concat(seen["spans"], span)).otherwise(seen["spans"])
-        return F.struct((end + len(END)).alias("at"), spans.alias("spans"))
+    def span(piece: Column, before: Column) -> Column:
+        start = before.cast("int") + F.length(piece["head"])
+        return F.struct(piece["learned"].alias("learned"), start.alias("start"), (start + F.length(piece["content"])).alias("end"))
 
-    none = F.array().cast("array<struct<start:int,end:int>>")
+    sizes = F.transform("pieces", lambda p: (F.length(p["head"]) + F.length(p["content"]) + len(END)).cast("long"))
+    learned = F.filter(F.zip_with("pieces", starts_of(sizes), span), lambda s: s["learned"])
     return chats.select("key", "turns", pieces.alias("pieces")).select(
         F.col("key").alias(key),
         F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["content"], F.lit(END))), "").alias("formatted"),
-        F.aggregate("pieces", F.struct(F.lit(0).alias("at"), none.alias("spans")), place, lambda s: s["spans"]).alias("loss_spans"),
+        F.transform(learned, lambda s: F.struct(s["start"], s["end"])).alias("loss_spans"),
         F.flatten(F.transform("turns", lambda t: t["attachments"])).alias("attachments"),
     )
 

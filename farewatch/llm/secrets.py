@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farewatch.llm.shared import in_blocks, let, starts_of
+
 #: Pattern of each kind, in the order in which kinds are listed.
 PATTERNS = {
     "assign": r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+""",
@@ -38,19 +40,20 @@ def find_all(text: Column, pattern: str, kind: str) -> Column:
     """
     # Splitting at the matches gives the gaps between them, hence their places.
     pairs = F.zip_with(
-        F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), 0), lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit"))
+        F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), 0),
+        lambda gap, hit: F.struct(F.length(gap).cast("long").alias("gap"), hit.alias("hit")),
     )
 
-    def step(seen: Column, pair: Column) -> Column:
-        start = seen["at"] + F.length(pair["gap"])
-        end = start + F.coalesce(F.length(pair["hit"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["hit"].alias("value"))
-        spans = F.when(pair["hit"].isNull(), seen["spans"]).otherwise(F.concat(seen["spans"], F.array(span)))
-        return F.struct(end.alias("at"), spans.cast(SPANS).alias("spans"))
+    def span(pair: Column, before: Column) -> Column:
+        start = before + pair["gap"]
+        end = start + F.length(pair["hit"])
+        return F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["hit"].alias("value"))
+
+    def placed(pairs: Column) -> Column:
+        before = starts_of(F.transform(pairs, lambda pair: pair["gap"] + F.coalesce(F.length(pair["hit"]), F.lit(0))))
+        return F.filter(F.zip_with(pairs, before, span), lambda s: s["value"].isNotNull())
 
-    none = F.array().cast(SPANS)
-    begin = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, begin, step, lambda seen: seen["spans"])).otherwise(none)
+    return F.when(text.rlike(pattern), let(pairs, placed).cast(SPANS)).otherwise(F.array().cast(SPANS))
 
 
 def pattern_spans(text: Column) -> Column:
@@ -123,12 +126,21 @@ def find_secrets(docs: DataFrame, model: list[float], text: str = "text", min_ra
     order = F.array(*(F.lit(kind) for kind in [*PATTERNS, RANDOM]))
     rows = docs.withColumn("secret_spans", F.struct(pattern_spans(body).alias("base"), find_all(body, CANDIDATE, RANDOM).alias("tokens")))
 
-    def added(span: Column) -> Column:
+    def random(span: Column) -> Column:
         mixed = span["value"].rlike("[0-9]") & span["value"].rlike("[A-Za-z]")
-        free = ~F.exists(F.col("secret_spans.base"), lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-        return mixed & free & (log_likelihood_ratio(span["value"], model) >= min_ratio)
+        return mixed & (log_likelihood_ratio(span["value"], model) >= min_ratio)
+
+    def overlap(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    def free(tokens: Column) -> Column:
+        """Tokens, in the order of the text, that overlap no pattern span."""
+        reach = F.struct(F.element_at(tokens, 1)["start"].alias("start"), F.element_at(tokens, -1)["end"].alias("end"))
+        near = let(reach, lambda r: F.filter("secret_spans.base", lambda base: overlap(base, r)))
+        return let(near, lambda bases: F.filter(tokens, lambda token: ~F.exists(bases, lambda base: overlap(base, token))))
 
-    spans = F.concat("secret_spans.base", F.filter("secret_spans.tokens", added))
+    tokens = let(F.filter("secret_spans.tokens", random), lambda t: F.when(F.size(t) > 0, F.flatten(in_blocks(t, free))).otherwise(t))
+    spans = F.concat("secret_spans.base", tokens)
     keyed = F.transform(spans, lambda s: F.struct(s["start"], F.array_position(order, s["kind"]).alias("order"), s.alias("span")))
     return rows.withColumn("secret_spans", F.transform(F.array_sort(keyed), lambda k: k["span"]))
 

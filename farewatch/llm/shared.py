@@ -2,11 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewatch.session import work_path
 
+#: Elements of a long array that are handled together.
+BLOCK = 256
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def in_blocks(values: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of every BLOCK elements of the array ``values``, as an array."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(BLOCK))
+    return F.transform(starts, lambda start: use(F.slice(values, start, BLOCK)))
+
+
+def starts_of(sizes: Column) -> Column:
+    """For each of the ``sizes`` (long), the sum of those before it.
+
+    Sums are taken block by block, since appending to an array copies it.
+    """
+
+    def sums(values: Column) -> Column:
+        first = F.array(F.lit(0).cast("long"))
+        return F.aggregate(values, first, lambda seen, size: F.concat(seen, F.array(F.element_at(seen, -1) + size)))
+
+    def joined(blocks: Column) -> Column:
+        before = F.slice(sums(F.transform(blocks, lambda block: F.element_at(block, -1))), F.lit(1), F.size(blocks))
+        shifted = F.zip_with(blocks, before, lambda block, start: F.transform(F.slice(block, F.lit(1), F.size(block) - 1), lambda x: x + start))
+        return F.flatten(shifted)
+
+    return let(sizes, lambda values: let(in_blocks(values, sums), joined))
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the session's shared checkpoint folder and read it back.
