@@ -9,7 +9,8 @@ bytes are the end of the other's, so the vocabularies alone say which distinct p
 can ever link: some hundred thousand, however large the corpus. A minimal perfect
 hash gives each pair a place of its own in a dense count vector, and the pair stored
 there verifies the lookup. Every task fills one vector, the vectors are summed in
-a tree, and a second pass aligns the texts again and looks up the counts.
+a tree, and a second pass aligns the texts again and looks up the counts. Both passes
+align each distinct word of a block of texts once.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -35,8 +37,8 @@ VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Both tokenizers start a new token at a single space between two visible characters.
 CUT = re.compile(r" (?<=\S )(?=\S)")
-#: Characters aligned at once, and links that a task gathers before it counts them.
-PART, GATHERED = 1_000_000, 1_000_000
+#: Characters aligned at once, and characters of text whose distinct words are aligned together.
+PART, BLOCK = 1_000_000, 20_000_000
 #: Vectors added by one task of the tree.
 FAN_IN = 16
 
@@ -163,6 +165,64 @@ class Aligner:
         return aligned
 
 
+class Words:
+    """The tokens of all distinct words of some texts, one word behind the other.
+
+    Both tokenizers start a new token at a space between two words, so a text's
+    tokens are those of its words, each with the space before it.
+    """
+
+    def __init__(self, aligner: Aligner, texts: list[str | None]):
+        number: defaultdict[str, int] = defaultdict(count().__next__)
+        #: The words of each text, by number; None for a text without tokens.
+        self.texts = [np.array([number[word] for word in CUT.split(text)], np.int32) if text else None for text in texts]
+        words = list(number)
+        # White space at the edge of a text would run into the space between two words.
+        edge = np.array([word != word.strip() for word in words], bool)
+        #: Number of each word, in the order of the tokens.
+        self.order = np.argsort(edge, kind="stable")
+        inner = len(words) - int(edge.sum())
+
+        def aligned() -> list[list]:
+            runs = [" ".join([words[i] for i in self.order[:inner]])] if inner else []
+            return [aligner.align(run) for run in [*runs, *(words[i] for i in self.order[inner:])]]
+
+        parts = aligned()
+        if not all(parts):
+            lost = np.array(self._lost(aligner, words))
+            self.texts = [None if text is None or lost[text].any() else text for text in self.texts]
+            # Texts with such words have no tokens, so any other word may stand in.
+            words = [("a " if at_edge else "a") if gone else word for word, gone, at_edge in zip(words, lost, edge)]
+            parts = aligned()
+        parts = [part for run in parts for part in run] or [(np.empty(0, np.int64),) * 4]
+        shifts = [np.cumsum([0, *(len(part[side]) for part in parts[:-1])]) for side in (0, 1)]
+        self.a, self.b = (np.concatenate([part[side] for part in parts]) for side in (0, 1))
+        self.last_a, self.last_b = (
+            np.concatenate([part[side + 2] + shift for part, shift in zip(parts, shifts[side])]) for side in (0, 1)
+        )
+        ends = np.cumsum([len(words[i].encode()) + 1 for i in self.order])
+        #: The word that each link lies in, by its place in ``order``.
+        self.word_of_link = np.searchsorted(ends, aligner.lengths[0][self.a].cumsum()[self.last_a])
+
+    @staticmethod
+    def _lost(aligner: Aligner, words: list[str]) -> list[bool]:
+        """For each word, whether the tokens do not give back its bytes; only those of B can fail to."""
+        token = aligner.tokens[1].__getitem__
+        pieces = aligner.second.encode(words, num_threads=1)
+        return [b"".join(map(token, ids)) != b" " + word.encode() for word, ids in zip(words, pieces)]
+
+    def links(self) -> np.ndarray:
+        return pair_key(self.a[self.last_a], self.b[self.last_b]).astype(np.uint64)
+
+    def per_word(self, values: np.ndarray) -> np.ndarray:
+        """Sums of whole ``values`` of the links, by number of the word."""
+        total = np.concatenate([[0], np.cumsum(values)])
+        bounds = np.searchsorted(self.word_of_link, np.arange(len(self.order) + 1))
+        sums = np.empty(len(self.order), np.int64)
+        sums[self.order] = np.diff(total[bounds])
+        return sums
+
+
 class GroupWriter:
     """Groups of aligned tokens as text: ``a1,a2|b1;a3|b2,b3``, ids of A before those of B."""
 
@@ -171,37 +231,52 @@ class GroupWriter:
         self.inner = [side + "," for side in ids]
         self.last = [ids[0] + "|", ids[1] + ";"]
 
-    def write(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> str:
+    def write(self, words: Words) -> np.ndarray:
+        """The groups of each word, by its number."""
+        a, b, last_a, last_b = words.a, words.b, words.last_a, words.last_b
         written_ids = [self.inner[0][a], self.inner[1][b]]
         written_ids[0][last_a], written_ids[1][last_b] = self.last[0][a[last_a]], self.last[1][b[last_b]]
+        closing = last_b[np.flatnonzero(np.diff(words.word_of_link, append=-1))]
+        written_ids[1][closing] += "\n"
         sizes_a, sizes_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
         row = np.empty(len(a) + len(b), object)
         row[np.arange(len(a)) + np.repeat(last_b + 1 - sizes_b, sizes_a)] = written_ids[0]
         row[np.arange(len(b)) + np.repeat(last_a + 1, sizes_b)] = written_ids[1]
-        return "".join(row.tolist())[:-1]
+        groups = np.empty(len(words.order), object)
+        groups[words.order] = "".join(row.tolist()).split("\n")[:-1]
+        return groups
+
+
+def text_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of the batches in blocks of about BLOCK characters of text."""
+    for batch in batches:
+        begin = size = 0
+        for i, value in enumerate(batch["text"], 1):
+            size += len(value or "")
+            if size > BLOCK or i == len(batch):
+                yield batch.iloc[begin:i]
+                begin, size = i, 0
 
 
 def link_counts(docs: DataFrame, table: PairTable, text: str = "text", folder: str | None = None) -> np.ndarray:
     """How often each pair of ``table`` links in all texts, by its place there."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = Aligner(folder or os.environ["TOKENIZER_DIR"])
-        total, gathered, links = np.zeros(len(table.keys), np.int64), [], 0
-        for batch in batches:
-            for value in batch["text"]:
-                for a, b, last_a, last_b in aligner.align(value):
-                    gathered.append(pair_key(a[last_a], b[last_b]))
-                    links += len(last_a)
-                if links >= GATHERED:
-                    total += _counted(table, gathered)
-                    gathered, links = [], 0
-        yield pd.DataFrame({"counts": [(total + _counted(table, gathered)).tobytes()]})
+        total = np.zeros(len(table.keys), np.int64)
+        for block in text_blocks(batches):
+            words = Words(aligner, block["text"].tolist())
+            met = [text for text in words.texts if text is not None]
+            if met:
+                times = np.bincount(np.concatenate(met), minlength=len(words.order))
+                np.add.at(total, table.places(words.links()), times[words.order][words.word_of_link])
+        yield pd.DataFrame({"counts": [total.tobytes()]})
 
     def add(vectors: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(data, np.int64) for data in vectors["counts"])
         return pd.DataFrame({"part": [vectors["part"].iloc[0] // FAN_IN], "counts": [total.tobytes()]})
 
-    vectors = docs.select(F.col(text).alias("text")).mapInPandas(count, "counts binary")
+    vectors = docs.select(F.col(text).alias("text")).mapInPandas(count_links, "counts binary")
     vectors = written(vectors.select(F.spark_partition_id().cast("long").alias("part"), "counts"), "link-counts")
     last = vectors.agg(F.max("part")).first()[0]
     if last is None:
@@ -212,11 +287,6 @@ def link_counts(docs: DataFrame, table: PairTable, text: str = "text", folder: s
     return np.frombuffer(vectors.first()["counts"], np.int64)
 
 
-def _counted(table: PairTable, keys: list[np.ndarray]) -> np.ndarray:
-    places = table.places(np.concatenate([*keys, np.empty(0, np.int64)]).astype(np.uint64))
-    return np.bincount(places, minlength=len(table.keys))
-
-
 def align_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", folder: str | None = None) -> DataFrame:
     """One row per row of ``docs``: how its tokens under both tokenizers meet.
 
@@ -242,16 +312,19 @@ def align_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", folde
         aligner = Aligner(folder or os.environ["TOKENIZER_DIR"])
         writer = GroupWriter(aligner.tokens)
         names = ["key", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
-        for batch in batches:
+        for block in text_blocks(batches):
+            words = Words(aligner, block["text"].tolist())
+            places = table.places(words.links())
+            links = words.per_word(np.ones(len(places), np.int64))
+            tokens = (words.per_word(np.diff(last, prepend=-1)) for last in (words.last_a, words.last_b))
+            sums = np.stack([*tokens, links, links, words.per_word(best[places]), words.per_word(counts[places])])
+            groups = writer.write(words)
             rows, size = [], 0
-            for key_value, value in zip(batch["key"], batch["text"]):
-                sums, groups = np.zeros(6, np.int64), []
-                for a, b, last_a, last_b in aligner.align(value):
-                    places = table.places(pair_key(a[last_a], b[last_b]).astype(np.uint64))
-                    links = len(places)
-                    sums += (len(a), len(b), links, links, best[places].sum(), counts[places].sum())
-                    groups.append(writer.write(a, b, last_a, last_b))
-                rows.append((key_value, *sums.tolist(), ";".join(groups)))
+            for key_value, text_words in zip(block["key"], words.texts):
+                if text_words is None:
+                    rows.append((key_value, *[0] * 6, ""))
+                    continue
+                rows.append((key_value, *sums[:, text_words].sum(axis=1).tolist(), "".join(groups[text_words].tolist())[:-1]))
                 size += len(rows[-1][-1])
                 if size > 8_000_000:
                     yield pd.DataFrame(rows, columns=names)
