@@ -279,8 +279,8 @@ def near_vectors(
     until ``min_recall`` is met.
     Equal vectors are one node of the graph. Vectors that are null, zero, or hold
     null or non-finite components link with nothing. Vectors of each number of
-    components are searched on their own, with a ``recall`` of their own. Other
-    columns are not read.
+    components are searched on their own and meet ``min_recall`` each; every row has
+    the ``recall`` of all together. Other columns are not read.
     """
     values = F.transform(F.col(vector), lambda x: x.cast("double"))
     norm = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x))
@@ -289,15 +289,17 @@ def near_vectors(
     usable = F.coalesce(usable, F.lit(False))
     unit = F.transform("values", lambda x: x / F.col("norm"))
     rows = written(rows.select("key", F.when(usable, unit).alias("unit")), "unit-vectors")
-    alone = rows.where("unit is null").select("key", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component_id"))
-    found = alone.withColumn("recall", F.lit(None).cast("double"))
+    found = rows.where("unit is null").select("key", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component_id"))
+    audited, share = 0, 0.0
     for size in rows.where("unit is not null").select(F.size("unit")).distinct().collect():
-        found = found.unionByName(_linked(rows.where(F.size("unit") == size[0]), min_cosine, min_recall, overlap))
-    return found.withColumnRenamed("key", key)
+        linked, true, recall = _linked(rows.where(F.size("unit") == size[0]), min_cosine, min_recall, overlap)
+        found = found.unionByName(linked)
+        audited, share = audited + true, share + true * (recall or 0.0)
+    return found.withColumn("recall", F.lit(share / audited if audited else None).cast("double")).withColumnRenamed("key", key)
 
 
-def _linked(rows: DataFrame, min_cosine: float, min_recall: float, overlap: int) -> DataFrame:
-    """``near_vectors`` for unit vectors (key, unit) of one length."""
+def _linked(rows: DataFrame, min_cosine: float, min_recall: float, overlap: int) -> tuple[DataFrame, int, float | None]:
+    """Links and groups of unit vectors (key, unit) of one length, how many audited vectors have links, and the recall."""
     nodes = rows.groupBy("unit").agg(F.count("*").alias("copies"), F.min("key").alias("first"))
     nodes = written(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
     distinct = nodes.count()
@@ -323,4 +325,4 @@ def _linked(rows: DataFrame, min_cosine: float, min_recall: float, overlap: int)
     smallest = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = labelled.join(smallest, "root").join(links, "node", "left")
     groups = groups.select("unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
-    return rows.join(groups, "unit").select("key", "n_links", "component_id", F.lit(recall).cast("double").alias("recall"))
+    return rows.join(groups, "unit").select("key", "n_links", "component_id"), true.count(), recall
