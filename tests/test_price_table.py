@@ -98,6 +98,15 @@ def test_date_pruned_merge_equals_full(spark, sf001, scratch):
     assert {tuple(r) for r in full.read().collect()} == {tuple(r) for r in pruned.read().collect()}
 
 
+def test_reading_a_date_opens_only_its_files(spark, scratch):
+    table = PriceTable.create(spark, f"{scratch}/prices")
+    later = W0 + dt.timedelta(days=1)
+    table.upsert(_rows(spark, [(W0, "QAX", "QCZ", "ZZ 1", DEP, 10.0), (later, "QAX", "QCZ", "ZZ 1", DEP, 20.0)]))
+    day = table.raw(dates=[later.date()])
+    assert [r["amount"] for r in day.collect()] == [20.0]
+    assert all(f"ts_date={later.date()}" in path for path in day.inputFiles())
+
+
 def test_window_edges(spark):
     rows = [
         (dt.datetime(2026, 3, 5, 10, 0, 0), "QAX", "QCZ", "ZZ 1", DEP, None, 30.0),
